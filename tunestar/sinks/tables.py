@@ -67,3 +67,45 @@ def sink_partitioned(
     else:
         laid_out = df
     laid_out.sortWithinPartitions(*cols).write.mode(mode).partitionBy(*cols).parquet(path)
+
+
+# --- namespace tables with load modes ------------------------------------------------------------
+
+def table_exists(spark: SparkSession, table: str) -> bool:
+    """Whether a catalog table exists."""
+    return spark.catalog.tableExists(table)
+
+
+def create_table(spark: SparkSession, table: str, ddl: str) -> bool:
+    """Create a Parquet table with the declared columns if missing; True when it was created."""
+    existed = table_exists(spark, table)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet")
+    return not existed
+
+
+def drop_table(spark: SparkSession, table: str) -> None:
+    """Drop a table if it exists."""
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def append_rows(spark: SparkSession, table: str, batch: DataFrame) -> None:
+    """Append a batch to a table by column position, keeping duplicates."""
+    batch.write.insertInto(table)
+
+
+def replace_rows(spark: SparkSession, table: str, batch: DataFrame) -> None:
+    """Empty a table, then load the batch into it."""
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    batch.write.insertInto(table, overwrite=True)
+
+
+def rewrite_table(spark: SparkSession, table: str, contents: DataFrame, folder: str) -> None:
+    """Give a table new contents computed from its current ones.
+
+    A table cannot be overwritten while the same query reads it, so the new contents are written
+    to a fresh folder first and the table is then pointed at it; readers see the old or the new
+    version, never a half-written one.
+    """
+    contents.write.mode("errorifexists").parquet(folder)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    spark.sql(f"REFRESH TABLE {table}")
