@@ -12,6 +12,7 @@ Each job writes its tables and returns their row counts (and check results) as a
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -309,21 +310,14 @@ def hashed_fact_from_staging(events: DataFrame, songs: DataFrame) -> DataFrame:
     return rows.select(hash_key(F.col("session_id"), F.col("start_time")).alias("songplay_id"), *rows.columns)
 
 
-def refresh_dimension(
-    spark: SparkSession,
-    table: str,
-    spec: TableSpec,
-    batch: DataFrame,
-    mode: str,
-    key: str | None = None,
-    folder: str | None = None,
-    strict: bool = True,
-) -> DataFrame:
-    """Create one dimension if missing, load it under ``mode``, then check it is not empty.
+def load_dimension(
+    spark: SparkSession, table: str, spec: TableSpec, batch: DataFrame, mode: str,
+    key: str | None = None, folder: str | None = None,
+) -> None:
+    """Create one dimension if missing and load it under ``mode``.
 
     Modes: ``append``, ``replace`` and ``merge`` (delete target rows whose ``key`` the batch
-    carries, then insert all batch rows).  Returns ``(row_count, passed)``; with ``strict`` an
-    empty table fails the refresh.
+    carries, then insert all batch rows; the merged table is written to ``folder``).
     """
     create_table(spark, table, spec.ddl)
     batch = batch.select(*spec.columns)
@@ -338,12 +332,36 @@ def refresh_dimension(
         rewrite_table(spark, table, merged, folder)
     else:
         raise ValueError(f"unknown load mode {mode!r}")
+
+
+def refresh_dimension(
+    spark: SparkSession,
+    table: str,
+    spec: TableSpec,
+    batch: DataFrame,
+    mode: str,
+    key: str | None = None,
+    folder: str | None = None,
+    strict: bool = True,
+) -> DataFrame:
+    """Create one dimension if missing, load it under ``mode``, then check it is not empty.
+
+    Returns ``(row_count, passed)``; with ``strict`` an empty table fails the refresh.
+    """
+    load_dimension(spark, table, spec, batch, mode, key, folder)
     report = spark.table(table).agg(F.count(F.lit(1)).alias("row_count")).withColumn(
         "passed", F.col("row_count") > 0
     )
     return quality.enforce(report, strict)
 
 
+def _in_parallel(*steps) -> None:
+    """Run independent load steps as concurrent Spark jobs, as a task graph runs parallel tasks."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
+
+
 def staged_run(
     spark: SparkSession, namespace: str, folder: str, log: DataFrame, catalog: DataFrame,
     run_day: str, strict: bool = True,
@@ -352,47 +370,45 @@ def staged_run(
 
     Staging is emptied and refilled with the day's log files and the whole catalog; the hashed
     fact is appended; artists are merged by delete-then-insert on ``artist_id``; users, songs and
-    time are replaced (time from the whole fact).  Every dimension must end non-empty.
+    time are replaced (time from the whole fact).  Independent steps run concurrently, in the
+    order the task graph allows.  Every dimension must end non-empty; with ``strict`` an empty one
+    fails the run.
     """
     t = {spec.name: f"{namespace}.{spec.name}" for spec in WAREHOUSE_SPECS}
-    create_tables(spark, namespace)
+    for spec in WAREHOUSE_SPECS:
+        create_table(spark, t[spec.name], spec.ddl)
     day_rows = log.where(path_date("source_file") == F.to_date(F.lit(run_day)))
-    replace_rows(spark, t["staging_events"], stage_log(day_rows))
-    replace_rows(spark, t["staging_songs"], stage_catalog(catalog))
+    _in_parallel(
+        lambda: replace_rows(spark, t["staging_events"], stage_log(day_rows)),
+        lambda: replace_rows(spark, t["staging_songs"], stage_catalog(catalog)),
+    )
     events, songs = spark.table(t["staging_events"]), spark.table(t["staging_songs"])
-
     append_rows(spark, t["songplays"], hashed_fact_from_staging(events, songs))
     plays = events.where(F.col("page") == "NextSong")
-    version = f"{folder}/artists-{run_day}"
-    reports = {
-        "users": refresh_dimension(spark, t["users"], USERS, plays.select(*USERS.columns).distinct(),
-                                   "replace", strict=strict),
-        "songs": refresh_dimension(
+    artists_batch = songs.select(*[F.col(a).alias(b) for a, b in ARTIST_RENAMES]).distinct()
+    _in_parallel(
+        lambda: load_dimension(spark, t["users"], USERS, plays.select(*USERS.columns).distinct(), "replace"),
+        lambda: load_dimension(
             spark, t["songs"], SONGS,
-            songs.select("song_id", "title", "artist_id", "year", "duration").distinct(), "replace",
-            strict=strict),
-        "artists": refresh_dimension(
-            spark, t["artists"], ARTISTS,
-            songs.select(*[F.col(a).alias(b) for a, b in ARTIST_RENAMES]).distinct(), "merge",
-            key="artist_id", folder=version, strict=strict),
-        "time": refresh_dimension(
-            spark, t["time"], TIME,
-            time_parts(spark.table(t["songplays"]), weekday="sunday0"),
-            "replace", strict=strict),
-    }
-    fact = spark.table(t["songplays"]).agg(F.count(F.lit(1)).alias("row_count")).withColumn(
-        "passed", F.col("row_count") > 0
+            songs.select("song_id", "title", "artist_id", "year", "duration").distinct(), "replace"),
+        lambda: load_dimension(spark, t["artists"], ARTISTS, artists_batch, "merge", key="artist_id",
+                               folder=f"{folder}/artists-{run_day}"),
+        lambda: load_dimension(spark, t["time"], TIME, time_parts(spark.table(t["songplays"]), weekday="sunday0"),
+                               "replace"),
     )
-    return _union([fact.select(F.lit("songplays").alias("table_name"), "row_count", "passed")] + [
-        r.select(F.lit(name).alias("table_name"), "row_count", "passed") for name, r in reports.items()
-    ])
+    names = ("songplays", "users", "songs", "artists", "time")
+    counts = _count_report(spark, {name: spark.table(t[name]) for name in names}).collect()
+    rows = [(r["table_name"], r["row_count"], r["row_count"] > 0) for r in counts]
+    empty = [name for name, _, passed in rows if name in PIPELINE_DIMENSIONS and not passed]
+    if strict and empty:
+        raise quality.DataQualityError(f"run {run_day}: empty dimension(s) {', '.join(empty)}")
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, passed boolean")
 
 
 def hourly_staged_load(spark: SparkSession, root: str, run_day: str = "2019-01-05") -> DataFrame:
     """One scheduled run on empty targets; rows and check result per target table."""
     namespace, folder = _namespace(spark, "pipeline")
-    report = staged_run(spark, namespace, folder, load_log(spark, root), load_catalog(spark, root), run_day)
-    return report
+    return staged_run(spark, namespace, folder, load_log(spark, root), load_catalog(spark, root), run_day)
 
 
 def log_days(log: DataFrame) -> list[str]:
