@@ -29,19 +29,19 @@ def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
 def column_cardinality(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Exact distinct non-NULL values, NULL count and row count per column, one row per column.
 
-    All columns are profiled in a single pass; the wide one-row result is turned into rows.
+    Each column is profiled by its own aggregation over a one-column scan, so Parquet reads only
+    that column and duplicates are removed map-side before the shuffle; one combined aggregation
+    with many exact distinct counts would instead copy every row once per column.
     """
     columns = list(columns or df.columns)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(columns):
-        aggs.append(F.count_distinct(F.col(c)).alias(f"_d{i}"))
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"_n{i}"))
-    wide = df.agg(*aggs)
-    pairs = ", ".join(f"'{c}', _d{i}, _n{i}" for i, c in enumerate(columns))
-    return wide.selectExpr(
-        f"stack({len(columns)}, {pairs}) AS (column_name, distinct_values, null_count)",
-        "_rows AS row_count",
-    )
+    return _union([
+        df.select(F.col(c).alias("_v")).agg(
+            F.count_distinct("_v").alias("distinct_values"),
+            F.count_if(F.col("_v").isNull()).alias("null_count"),
+            F.count(F.lit(1)).alias("row_count"),
+        ).select(F.lit(c).alias("column_name"), "distinct_values", "null_count", "row_count")
+        for c in columns
+    ])
 
 
 def approx_column_cardinality(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:

@@ -189,10 +189,15 @@ def session_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_event_report(spark: SparkSession, root: str) -> DataFrame:
-    """Events delivered more than once, within one file or again in a later file."""
+    """Events delivered more than once, within one file or again in a later file.
+
+    Two plain aggregations: copies per (event, file), then per event the copies and files.  Both
+    combine map-side, so a frequently repeated event never piles up in one task.
+    """
     log = load_log(spark, root)
-    groups = log.groupBy(*LOG_FIELDS).agg(
-        F.count(F.lit(1)).alias("copies"), F.count_distinct("source_file").alias("files")
+    per_file = log.groupBy(*LOG_FIELDS, "source_file").agg(F.count(F.lit(1)).alias("_copies"))
+    groups = per_file.groupBy(*LOG_FIELDS).agg(
+        F.sum("_copies").alias("copies"), F.count(F.lit(1)).alias("files")
     )
     return groups.where(F.col("copies") > 1).select(
         "sessionId", "itemInSession", "ts", "userId", "page", "copies", "files"
