@@ -44,7 +44,8 @@ def digits_only(text: Column | str) -> Column:
 
 def path_date(path: Column | str) -> Column:
     """The yyyy-mm-dd date named in a file path (its last occurrence), as a ``date``."""
-    return F.to_date(F.regexp_extract(_col(path), PATH_DATE + r"[^/]*$", 1), "yyyy-MM-dd")
+    text = F.regexp_extract(_col(path), PATH_DATE + r"[^/]*$", 1)
+    return F.try_to_date(text, "yyyy-MM-dd")
 
 
 def empty_to_null(text: Column | str) -> Column:
