@@ -77,6 +77,7 @@ def first_match_keys(songs: DataFrame, artists: DataFrame) -> DataFrame:
 
     ``songs`` carries song_id, title, artist_id, duration; ``artists`` carries artist_id and
     artist_name.  They are joined on artist_id, then reduced per (title, artist_name, duration).
+    A NULL id sorts after every id, so a hit with a real song id is preferred.
     """
     pairs = (
         songs.select("song_id", "title", "artist_id", "duration").distinct()
@@ -85,7 +86,12 @@ def first_match_keys(songs: DataFrame, artists: DataFrame) -> DataFrame:
     )
     return pairs.groupBy(
         F.col("title").alias(_TITLE), F.col("artist_name").alias(_ARTIST), F.col("duration").alias(_DURATION)
-    ).agg(F.min(F.struct("song_id", "artist_id")).alias("_m_best"))
+    ).agg(
+        F.min_by(
+            F.struct("song_id", "artist_id"),
+            F.struct(F.col("song_id").isNull(), "song_id", F.col("artist_id").isNull(), "artist_id"),
+        ).alias("_m_best")
+    )
 
 
 def match_first(plays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
