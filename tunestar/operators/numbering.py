@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PART, _POS, _MID = "_n_part", "_n_pos", "_n_mid"
+_PART, _POS, _MID, _TIE = "_n_part", "_n_pos", "_n_mid", "_n_tie"
 
 
 def _asc(c: Column | str) -> Column:
@@ -43,9 +43,12 @@ def dense_row_numbers(
     larger than a partition simply spans several partitions.
     """
     group_by = list(group_by)
-    sort_cols = [_asc(g) for g in group_by] + [_asc(c) for c in order]
+    # A per-row tiebreaker makes every sort key unique, so even a huge group of identical rows
+    # is split over several range partitions instead of landing in one.
+    tagged = df.withColumn(_TIE, F.monotonically_increasing_id())
+    sort_cols = [_asc(g) for g in group_by] + [_asc(c) for c in order] + [F.col(_TIE)]
     ranged = (
-        df.repartitionByRange(_partitions(df, num_partitions), *sort_cols)
+        tagged.repartitionByRange(_partitions(df, num_partitions), *sort_cols)
         .sortWithinPartitions(*sort_cols)
         .withColumn(_MID, F.monotonically_increasing_id())
     )
@@ -67,7 +70,7 @@ def dense_row_numbers(
     numbered = fixed.join(offsets, [_PART, *group_by])
     return numbered.withColumn(
         name, (F.col("_n_offset") + F.col(_POS) - F.col("_n_first") + F.lit(start)).cast("long")
-    ).drop(_MID, _PART, _POS, "_n_first", "_n_offset")
+    ).drop(_MID, _PART, _POS, _TIE, "_n_first", "_n_offset")
 
 
 def file_row_ordinal(

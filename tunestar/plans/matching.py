@@ -138,6 +138,28 @@ def top_songs_by_plays(spark: SparkSession, root: str, n: int = 10) -> DataFrame
     return ranked.select(F.col("rank").cast("int"), "song_id", F.col("plays").cast("long"))
 
 
+def artist_play_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Plays per catalog artist id; a play counts once per artist whatever the duplicate records.
+
+    Plays are pre-aggregated by match key, then joined to the distinct (match key, artist_id)
+    pairs of the catalog, so popular songs are combined map-side before the join.
+    """
+    plays = filter_plays(load_log(spark, root))
+    keyed = (
+        load_catalog(spark, root).where(F.col("artist_id").isNotNull())
+        .select("title", "artist_name", "duration", "artist_id")
+        .distinct()
+    )
+    counts = _play_key_counts(plays)
+    joined = counts.join(
+        keyed,
+        (counts["song"] == keyed["title"])
+        & (counts["artist"] == keyed["artist_name"])
+        & (counts["length"] == keyed["duration"]),
+    )
+    return joined.groupBy("artist_id").agg(F.sum("_plays").alias("plays"))
+
+
 def catalog_match_key_collisions(spark: SparkSession, root: str) -> DataFrame:
     """Catalog match keys shared by more than one (song_id, artist_id) pair."""
     catalog = load_catalog(spark, root).where(
@@ -226,3 +248,11 @@ FROM song_catalog
 WHERE title IS NOT NULL AND artist_name IS NOT NULL AND duration IS NOT NULL
 GROUP BY ALL HAVING count(DISTINCT (song_id, artist_id)) > 1
 """
+
+ARTIST_PLAY_COUNTS_SQL = """
+SELECT k.artist_id, count(*) AS plays
+FROM listen_events p JOIN (SELECT DISTINCT title, artist_name, duration, artist_id
+                           FROM song_catalog WHERE artist_id IS NOT NULL) k
+  ON p.song = k.title AND p.artist = k.artist_name AND p.length = k.duration
+WHERE p.page = 'NextSong' GROUP BY k.artist_id
+"""

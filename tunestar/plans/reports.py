@@ -251,6 +251,27 @@ def price_latest_rows(spark: SparkSession, root: str) -> DataFrame:
     return latest_price_rows(load_prices(spark, root))
 
 
+def daily_returns(prices: DataFrame) -> DataFrame:
+    """Close-to-close return per ticker and day over the cleaned series.
+
+    ``prev_close`` is the close of the ticker's previous available day (days may be missing);
+    the window is per ticker, whose series holds one row per day.
+    """
+    latest = latest_price_rows(prices).select("symbol", "date", "close")
+    by_symbol = Window.partitionBy("symbol").orderBy("date")
+    with_prev = latest.withColumn("prev_date", F.lag("date").over(by_symbol)).withColumn(
+        "prev_close", F.lag("close").over(by_symbol)
+    )
+    return with_prev.withColumn("daily_return", F.try_divide(F.col("close"), F.col("prev_close")) - F.lit(1.0))
+
+
+def price_daily_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker and day: close, the previous available day's close and the relative change."""
+    return daily_returns(load_prices(spark, root)).select(
+        "symbol", "date", "close", "prev_date", "prev_close", "daily_return"
+    )
+
+
 def prior_day_rows(prices: DataFrame, day: str, symbols: Sequence[str] | None = None) -> DataFrame:
     """Rows of the listed symbols (all when ``None``) dated the calendar day before ``day``."""
     rows = prices.where(F.col("date") == previous_day(F.lit(day)))
@@ -372,3 +393,10 @@ PRIOR_DAY_PRICES_SQL = """
 SELECT symbol, date, open, high, low, close, adj_close, volume, fetched_at
 FROM daily_prices WHERE date = DATE '2018-12-31'
 """
+
+PRICE_DAILY_RETURNS_SQL = f"""
+SELECT symbol, date, close, lag(date) OVER w AS prev_date, lag(close) OVER w AS prev_close,
+  CASE WHEN lag(close) OVER w <> 0 THEN close / lag(close) OVER w END - 1.0 AS daily_return
+FROM ({PRICE_LATEST_ROWS_SQL})
+WINDOW w AS (PARTITION BY symbol ORDER BY date)
+"""

@@ -23,11 +23,12 @@ def sink_clustered(
     """Store ``df`` as a table grouped into buckets by ``dist`` and sorted by ``sort`` in each file.
 
     An equality lookup on the bucket column reads one bucket, and the sort lets Parquet statistics
-    skip row groups inside it.  Rows are shuffled once on the bucket column so every bucket is one
-    file per write.
+    skip row groups inside it.  Rows are rebalanced on the bucket column first, so most buckets are
+    written as one file, while adaptive execution splits a partition holding a very hot key over
+    several tasks (the bucket then has several files) instead of one task writing it all.
     """
     (
-        df.repartition(buckets, *[F.col(c) for c in dist])
+        df.hint("rebalance", *dist)
         .write.mode("overwrite")
         .format("parquet")
         .bucketBy(buckets, *dist)
