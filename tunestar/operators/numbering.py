@@ -81,3 +81,17 @@ def file_row_ordinal(
 ) -> DataFrame:
     """Zero-based position of each record within its source file, in ``order``."""
     return dense_row_numbers(df, order, name=name, start=0, group_by=[file_col])
+
+
+def raw_record_ordinal(scan: DataFrame, name: str = "row_ordinal") -> DataFrame:
+    """Zero-based position of each record within its file, for a DataFrame straight off a file scan.
+
+    File scans expose no row index for text formats, so the position comes from the file path,
+    the split's start offset and an id taken right at the scan (ascending within each split);
+    together they order a file's records even when the file is split over several tasks.
+    """
+    tagged = scan.withColumn("_o_file", F.col("_metadata.file_path")).withColumn(
+        "_o_block", F.col("_metadata.file_block_start")
+    ).withColumn("_o_id", F.monotonically_increasing_id())
+    numbered = dense_row_numbers(tagged, ["_o_block", "_o_id"], name=name, start=0, group_by=["_o_file"])
+    return numbered.drop("_o_file", "_o_block", "_o_id")

@@ -21,6 +21,7 @@ from tunestar.operators.matching import match_first, match_inner, match_left
 from tunestar.operators.numbering import dense_row_numbers
 from tunestar.operators.winners import arrival_order, pick_per_key
 from tunestar.plans.inputs import load_catalog, load_log
+from tunestar.profiles import PROFILES, Profile
 
 SONG_COLS = ("song_id", "title", "artist_id", "year", "duration")
 ARTIST_RENAMES = (
@@ -195,6 +196,29 @@ def build_songplays_first_match(log: DataFrame, catalog: DataFrame) -> DataFrame
     return numbered.select("songplay_id", *FACT_COLS)
 
 
+# --- one star schema per profile --------------------------------------------------------------
+
+def build_star(catalog: DataFrame, log: DataFrame, profile: Profile | str = "lake") -> dict[str, DataFrame]:
+    """The five star tables of one profile: songs, artists, users, time and songplays."""
+    p = PROFILES[profile] if isinstance(profile, str) else profile
+    songs = build_songs_first(catalog) if p.songs == "first" else build_songs_distinct(catalog)
+    artists = build_artists_last(catalog) if p.artists == "last" else build_artists_distinct(catalog)
+    users = {
+        "plays": build_users_plays, "all_events": build_users_distinct, "upsert": build_users_upsert,
+    }[p.users](log)
+    fact = {
+        "lake": build_songplays_lake, "first_match": build_songplays_first_match,
+        "inner": build_songplays_warehouse, "hashed": build_songplays_hashed,
+    }[p.fact](log, catalog)
+    if p.time == "distinct":
+        time = build_time_distinct(log)
+    elif p.time == "per_play":
+        time = build_time_per_play(log)
+    else:
+        time = build_time_from_fact(fact, weekday=p.weekday)
+    return {"songs": songs, "artists": artists, "users": users, "time": time, "songplays": fact}
+
+
 # --- queries over the input tables -------------------------------------------------------------
 
 def songs_dim_distinct(spark: SparkSession, root: str) -> DataFrame:
