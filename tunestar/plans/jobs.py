@@ -93,7 +93,9 @@ def _namespace(spark: SparkSession, name: str) -> tuple[str, str]:
 def star_from_files(catalog: DataFrame, log: DataFrame, output: str) -> DataFrame:
     """Build the five lake tables below ``output``, replacing earlier runs; report their rows.
 
-    ``songplays`` is stored partitioned by year and month of its start time.
+    The five writes are independent and run as concurrent jobs.  ``songplays`` is stored
+    partitioned by year and month of its start time; its numbering already range-partitions rows
+    by start time, so each task writes one or two month folders without another shuffle.
     """
     spark = log.sparkSession
     dims = {
@@ -102,12 +104,16 @@ def star_from_files(catalog: DataFrame, log: DataFrame, output: str) -> DataFram
         "users": build_users_plays(log),
         "time": build_time_distinct(log),
     }
-    for name, df in dims.items():
-        df.write.mode("overwrite").parquet(f"{output}/{name}")
-    fact = build_songplays_lake(log, catalog).withColumn("year", F.year("start_time")).withColumn(
-        "month", F.month("start_time")
+
+    def write_fact():
+        fact = build_songplays_lake(log, catalog)
+        fact = fact.withColumn("year", F.year("start_time")).withColumn("month", F.month("start_time"))
+        sink_partitioned(fact, f"{output}/songplays", ["year", "month"])
+
+    _in_parallel(
+        write_fact,
+        *[lambda name=name, df=df: df.write.mode("overwrite").parquet(f"{output}/{name}") for name, df in dims.items()],
     )
-    sink_partitioned(fact, f"{output}/songplays", ["year", "month"], within=["start_time", "songplay_id"])
     return _count_report(spark, {t: spark.read.parquet(f"{output}/{t}") for t in STAR_TABLES})
 
 
@@ -150,14 +156,12 @@ def relational_tables(catalog: DataFrame, log: DataFrame) -> dict[str, DataFrame
         "song_id", "artist_id", F.col("sessionId").alias("session_id"), "location",
         F.col("userAgent").alias("user_agent"), "source_file", "ts", "sessionId", "itemInSession",
     )
-    fact = dense_row_numbers(
-        rows, ["source_file", "ts", "sessionId", "itemInSession"], name="songplay_id"
-    ).select(*RELATIONAL_SONGPLAYS.columns)
-    time = dense_row_numbers(
-        plays.select("source_file", "ts", "sessionId", "itemInSession"),
-        ["source_file", "ts", "sessionId", "itemInSession"], name="time_id",
+    numbered = dense_row_numbers(rows, ["source_file", "ts", "sessionId", "itemInSession"], name="songplay_id")
+    fact = numbered.select(*RELATIONAL_SONGPLAYS.columns)
+    # One time row per play, numbered in the same arrival order as the fact.
+    time = numbered.select(
+        F.col("songplay_id").alias("time_id"), "start_time", *calendar_parts("start_time", "monday0")
     )
-    time = time.select("time_id", start.alias("start_time"), *calendar_parts(start, "monday0"))
     return {"songs": songs, "artists": artists, "users": users, "time": time, "songplays": fact}
 
 
@@ -172,10 +176,12 @@ def relational_star_load(spark: SparkSession, root: str, strict: bool = True) ->
              "songplays": RELATIONAL_SONGPLAYS}
     built = relational_tables(load_catalog(spark, root), load_log(spark, root))
     for name in STAR_TABLES:
-        table = f"{namespace}.{name}"
-        drop_table(spark, table)
-        create_table(spark, table, specs[name].ddl)
-        append_rows(spark, table, built[name].select(*specs[name].columns))
+        drop_table(spark, f"{namespace}.{name}")
+        create_table(spark, f"{namespace}.{name}", specs[name].ddl)
+    _in_parallel(*[
+        lambda name=name: append_rows(spark, f"{namespace}.{name}", built[name].select(*specs[name].columns))
+        for name in STAR_TABLES
+    ])
     stored = {name: spark.table(f"{namespace}.{name}") for name in STAR_TABLES}
     fk = quality.check_foreign_key(stored["songplays"], {
         "user_id": ("user_id", stored["users"], "user_id"),
@@ -238,8 +244,10 @@ def warehouse_star_load(spark: SparkSession, root: str) -> DataFrame:
     for name in WAREHOUSE_TABLES:
         drop_table(spark, t[name])
         create_table(spark, t[name], specs[name].ddl)
-    append_rows(spark, t["staging_events"], stage_log(load_log(spark, root)))
-    append_rows(spark, t["staging_songs"], stage_catalog(load_catalog(spark, root)))
+    _in_parallel(
+        lambda: append_rows(spark, t["staging_events"], stage_log(load_log(spark, root))),
+        lambda: append_rows(spark, t["staging_songs"], stage_catalog(load_catalog(spark, root))),
+    )
     events, songs = spark.table(t["staging_events"]), spark.table(t["staging_songs"])
 
     pairs = events.join(
@@ -252,14 +260,18 @@ def warehouse_star_load(spark: SparkSession, root: str) -> DataFrame:
     fact = dense_row_numbers(
         fact, ["start_time", "session_id", "item_in_session", "song_id"], name="songplay_id", start=0
     )
-    append_rows(spark, t["songplays"], fact.select(*WAREHOUSE_SONGPLAYS.columns))
-    append_rows(spark, t["users"], events.select(*USERS.columns).distinct())
-    append_rows(spark, t["songs"], songs.select("song_id", "title", "artist_id", "year", "duration").distinct())
-    append_rows(spark, t["artists"], songs.select(*[F.col(a).alias(b) for a, b in ARTIST_RENAMES]).distinct())
+    _in_parallel(
+        lambda: append_rows(spark, t["songplays"], fact.select(*WAREHOUSE_SONGPLAYS.columns)),
+        lambda: append_rows(spark, t["users"], events.select(*USERS.columns).distinct()),
+        lambda: append_rows(spark, t["songs"], songs.select("song_id", "title", "artist_id", "year", "duration").distinct()),
+        lambda: append_rows(spark, t["artists"], songs.select(*[F.col(a).alias(b) for a, b in ARTIST_RENAMES]).distinct()),
+    )
 
+    # One time row per fact row, numbered in fact order: the fact's own id is that number.
     loaded = spark.table(t["songplays"])
-    numbered = dense_row_numbers(loaded.select("start_time", "songplay_id"), ["songplay_id"], name="time_id", start=0)
-    time = numbered.select("time_id", "start_time", *calendar_parts("start_time", "sunday0"))
+    time = loaded.select(
+        F.col("songplay_id").alias("time_id"), "start_time", *calendar_parts("start_time", "sunday0")
+    )
     append_rows(spark, t["time"], time)
     return _count_report(spark, {name: spark.table(t[name]) for name in WAREHOUSE_TABLES})
 
