@@ -48,11 +48,11 @@ def test_lookups_keep_last_line_and_order_playlist(spark):
         line(itemInSession="0", song="Zero", ts="5", sessionId="8"),
         line(itemInSession="0", song="Zero", ts="6", sessionId="9", userId="16"),
     ], COLUMNS)
-    playlist = lookups.session_playlist_answer(lines).orderBy("item_in_session").collect()
+    playlist = lookups.session_playlist_answer(compact_event_lines(lines)).orderBy("item_in_session").collect()
     assert [(r["item_in_session"], r["song_name"]) for r in playlist] == [(0, "Zero"), (1, "One again"), (2, "Two")]
-    item = lookups.session_item_answer(lines).collect()
+    item = lookups.session_item_answer(compact_event_lines(lines)).collect()
     assert [r["song_name"] for r in item] == ["Zero"]
-    listeners = lookups.song_listeners_answer(lines).orderBy("user_id").collect()
+    listeners = lookups.song_listeners_answer(compact_event_lines(lines)).orderBy("user_id").collect()
     assert [(r["user_id"], r["user_first_name"]) for r in listeners] == [(15, "Fay"), (16, "Fay")]
 
 

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunestar.session import checkpoint_root
+
 _PART, _POS, _MID, _TIE = "_n_part", "_n_pos", "_n_mid", "_n_tie"
 
 
@@ -53,6 +55,7 @@ def dense_row_numbers(
         .withColumn(_MID, F.monotonically_increasing_id())
     )
     # Fix the sampled range bounds and the in-partition positions before counting.
+    checkpoint_root(df.sparkSession)
     fixed = ranged.checkpoint(eager=True)
     fixed = fixed.withColumn(_PART, F.shiftright(F.col(_MID), 33)).withColumn(
         _POS, F.col(_MID) - F.shiftleft(F.col(_PART), 33)

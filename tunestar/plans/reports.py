@@ -188,14 +188,27 @@ def session_summary(spark: SparkSession, root: str) -> DataFrame:
 # --- delivery quality of the log ---------------------------------------------------------------
 
 
+def repeated_events(log: DataFrame) -> DataFrame:
+    """Log rows whose eighteen event fields occur more than once (NULLs equal), with their file.
+
+    A 64-bit hash of the event fields is counted first: that shuffle carries one number per row
+    and combines map-side.  Only rows whose hash repeats (true repeats plus rare collisions) go on
+    to the exact grouping, so the wide rows of the vast majority of events are never shuffled.
+    """
+    fingerprint = F.xxhash64(*[F.col(c) for c in LOG_FIELDS], F.lit("|"))
+    hashed = log.withColumn("_fp", fingerprint)
+    repeated = hashed.groupBy("_fp").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_fp")
+    return hashed.join(repeated, "_fp", "left_semi").drop("_fp")
+
+
 def duplicate_event_report(spark: SparkSession, root: str) -> DataFrame:
     """Events delivered more than once, within one file or again in a later file.
 
-    Two plain aggregations: copies per (event, file), then per event the copies and files.  Both
-    combine map-side, so a frequently repeated event never piles up in one task.
+    Candidates come from :func:`repeated_events`; then two plain aggregations give copies per
+    (event, file) and, per event, the copies and files.
     """
-    log = load_log(spark, root)
-    per_file = log.groupBy(*LOG_FIELDS, "source_file").agg(F.count(F.lit(1)).alias("_copies"))
+    candidates = repeated_events(load_log(spark, root))
+    per_file = candidates.groupBy(*LOG_FIELDS, "source_file").agg(F.count(F.lit(1)).alias("_copies"))
     groups = per_file.groupBy(*LOG_FIELDS).agg(
         F.sum("_copies").alias("copies"), F.count(F.lit(1)).alias("files")
     )
