@@ -108,3 +108,17 @@ def test_clustered_lookup_reads_one_bucket(spark, scratch):
     plan = read._jdf.queryExecution().executedPlan().toString()
     assert "SelectedBucketsCount: 1 out of 4" in plan
     assert sorted(r["item"] for r in read.collect()) == list(range(3, 200, 20))
+
+
+def test_count_files_and_templated_slice(spark, scratch):
+    from tunestar.sources.files import count_files, render_template, scan_templated_prefix
+
+    for day in ("2019-01-04", "2019-01-05"):
+        _write(os.path.join(scratch, f"log_data/2019/01/{day}-events.json"), json.dumps({"ts": 1, "page": day}) + "\n")
+    _write(os.path.join(scratch, "log_data/2019/01/empty.json"), "")
+    _write(os.path.join(scratch, "log_data/notes.txt"), "x")
+    assert count_files(spark, scratch, "*.json").first()["file_count"] == 2
+    template = "log_data/{yyyy}/{mm}/{yyyy-mm-dd}-events"
+    assert render_template(template, "2019-01-05") == "log_data/2019/01/2019-01-05-events"
+    df = scan_templated_prefix(spark, scratch, template, "2019-01-05", lambda glob: spark.read.schema(LOG_SCHEMA).json(glob))
+    assert [r["page"] for r in df.collect()] == ["2019-01-05"]
