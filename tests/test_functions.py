@@ -1,6 +1,7 @@
 """Column expressions: epoch conversion, calendar parts, hash keys, strict number parsing."""
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from tunestar.functions import (
     parse_number,
     path_date,
     previous_day,
+    second_text,
     weekday_number,
 )
 
@@ -47,6 +49,14 @@ def test_conversion_ignores_session_time_zone(spark):
         ).first()
         assert row["t"] == dt.datetime(2018, 11, 1, 20, 57, 10, 796000)
         assert row["d"] == dt.date(2018, 11, 1)
+        # 02:30 UTC wall time on a day when New York clocks skip 02:00-03:00.
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        key = spark.range(1).select(
+            hash_key(F.lit(38), epoch_ms_to_second(F.lit(1552185000000))).alias("k"),
+            second_text(epoch_ms_to_second(F.lit(1552185000123))).alias("txt"),
+        ).first()
+        assert key["txt"] == "2019-03-10 02:30:00"
+        assert key["k"] == hashlib.md5(b"382019-03-10 02:30:00").hexdigest()
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
