@@ -76,6 +76,24 @@ def source_file_count(spark: SparkSession, root: str) -> DataFrame:
     ])
 
 
+def catalog_redeliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Song ids delivered in more than one catalog record, and how much the records disagree.
+
+    Per song id: records, distinct titles, durations and years among them, and the first and last
+    delivery time, to decide which record a first-wins or last-wins load keeps.
+    """
+    catalog = load_catalog(spark, root).where(F.col("song_id").isNotNull())
+    per_song = catalog.groupBy("song_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_distinct("title").alias("titles"),
+        F.count_distinct("duration").alias("durations"),
+        F.count_distinct("year").alias("years"),
+        F.min("file_modified").alias("first_delivered"),
+        F.max("file_modified").alias("last_delivered"),
+    )
+    return per_song.where(F.col("records") > 1)
+
+
 # Check queries over views named by placeholders, each failing when its first value equals 0.
 RULE_CHECKS = (
     ("songs_count", "SELECT count(*) FROM {songs}"),
@@ -279,3 +297,10 @@ SELECT t AS table_name, c AS column_name, n AS null_count, n = 0 AS passed FROM
   UNION ALL SELECT 'users_dim_plays', 'user_id', count(*) FILTER (WHERE userId IS NULL) FROM u
   UNION ALL SELECT 'users_dim_plays', 'level', count(*) FILTER (WHERE level IS NULL) FROM u)
 """
+
+CATALOG_REDELIVERIES_SQL = """
+SELECT song_id, count(*) AS records, count(DISTINCT title) AS titles,
+  count(DISTINCT duration) AS durations, count(DISTINCT year) AS years,
+  min(file_modified) AS first_delivered, max(file_modified) AS last_delivered
+FROM song_catalog WHERE song_id IS NOT NULL GROUP BY song_id HAVING count(*) > 1
+"""

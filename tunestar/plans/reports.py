@@ -285,6 +285,21 @@ def price_daily_returns(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def missing_price_days(prices: DataFrame) -> DataFrame:
+    """Calendar days between each ticker's first and last row that have no row at all."""
+    spans = prices.where(F.col("date").isNotNull()).groupBy("symbol").agg(
+        F.min("date").alias("_first"), F.max("date").alias("_last")
+    )
+    calendar = spans.select("symbol", F.explode(F.sequence("_first", "_last")).alias("missing_day"))
+    present = prices.select("symbol", F.col("date").alias("missing_day")).distinct()
+    return calendar.join(present, ["symbol", "missing_day"], "left_anti")
+
+
+def price_missing_days(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps in the price series: per ticker, the calendar days inside its span with no price row."""
+    return missing_price_days(load_prices(spark, root))
+
+
 def prior_day_rows(prices: DataFrame, day: str, symbols: Sequence[str] | None = None) -> DataFrame:
     """Rows of the listed symbols (all when ``None``) dated the calendar day before ``day``."""
     rows = prices.where(F.col("date") == previous_day(F.lit(day)))
@@ -413,3 +428,12 @@ SELECT symbol, date, close, lag(date) OVER w AS prev_date, lag(close) OVER w AS
 FROM ({PRICE_LATEST_ROWS_SQL})
 WINDOW w AS (PARTITION BY symbol ORDER BY date)
 """
+
+PRICE_MISSING_DAYS_SQL = """
+WITH spans AS (SELECT symbol, min(date) AS lo, max(date) AS hi FROM daily_prices
+               WHERE date IS NOT NULL GROUP BY symbol),
+calendar AS (SELECT symbol, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS missing_day
+             FROM spans)
+SELECT c.symbol, c.missing_day FROM calendar c
+WHERE NOT EXISTS (SELECT 1 FROM daily_prices p WHERE p.symbol = c.symbol AND p.date = c.missing_day)
+"""
