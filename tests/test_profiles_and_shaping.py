@@ -50,3 +50,13 @@ def test_json_path_staging_and_raw_positions(spark, scratch):
     assert dict(staged.dtypes)["item_in_session"] == "int"
     ordinal = raw_record_ordinal(spark.read.schema(LOG_SCHEMA).json(folder))
     assert sorted((r["itemInSession"], r["row_ordinal"]) for r in ordinal.collect()) == [(i, i) for i in range(6)]
+
+
+def test_command_line_runs_a_query(spark, data_dir, scratch):
+    from tunestar.__main__ import main, resolve
+    from tunestar.plans import reports
+
+    assert resolve("plans.reports.plays_by_hour") is reports.plays_by_hour
+    out = os.path.join(scratch, "by_hour")
+    main(["plans.reports.plays_by_hour", "--tables", os.path.join(data_dir, "sf0.001"), "--output", out])
+    assert spark.read.parquet(out).count() == reports.plays_by_hour(spark, os.path.join(data_dir, "sf0.001")).count()

@@ -165,16 +165,17 @@ def relational_tables(catalog: DataFrame, log: DataFrame) -> dict[str, DataFrame
     return {"songs": songs, "artists": artists, "users": users, "time": time, "songplays": fact}
 
 
-def relational_star_load(spark: SparkSession, root: str, strict: bool = True) -> DataFrame:
-    """Load the key-constrained star schema into empty tables; rows per table.
+def relational_load(
+    spark: SparkSession, namespace: str, catalog: DataFrame, log: DataFrame, strict: bool = True
+) -> DataFrame:
+    """Load the key-constrained star schema into empty tables of ``namespace``; rows per table.
 
     Foreign keys from ``songplays`` to ``users``, ``songs`` and ``artists`` are checked after the
     load and, when ``strict``, a dangling reference fails the job.
     """
-    namespace, _ = _namespace(spark, "relational")
     specs = {"songs": SONGS, "artists": ARTISTS, "users": RELATIONAL_USERS, "time": RELATIONAL_TIME,
              "songplays": RELATIONAL_SONGPLAYS}
-    built = relational_tables(load_catalog(spark, root), load_log(spark, root))
+    built = relational_tables(catalog, log)
     for name in STAR_TABLES:
         drop_table(spark, f"{namespace}.{name}")
         create_table(spark, f"{namespace}.{name}", specs[name].ddl)
@@ -192,6 +193,12 @@ def relational_star_load(spark: SparkSession, root: str, strict: bool = True) ->
     return _count_report(spark, stored)
 
 
+def relational_star_load(spark: SparkSession, root: str, strict: bool = True) -> DataFrame:
+    """The relational load into a fresh namespace; rows per table."""
+    namespace, _ = _namespace(spark, "relational")
+    return relational_load(spark, namespace, load_catalog(spark, root), load_log(spark, root), strict)
+
+
 # --- warehouse -----------------------------------------------------------------------------------
 
 WAREHOUSE_SONGPLAYS = TableSpec(
@@ -228,13 +235,13 @@ def _staged_fact_cols(df: DataFrame, start):
     ]
 
 
-def warehouse_star_load(spark: SparkSession, root: str) -> DataFrame:
-    """Stage both inputs, then build the star schema set-based; rows per table after one load.
+def warehouse_load(spark: SparkSession, namespace: str, log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Stage both inputs into ``namespace``, then build the star schema set-based from staging.
 
     All tables are dropped and recreated first.  The fact is an inner match of every staged event
-    with the staged catalog, numbered from 0; ``time`` is built from the loaded fact.
+    with the staged catalog, numbered from 0; ``time`` is built from the loaded fact.  Returns the
+    rows per table.
     """
-    namespace, _ = _namespace(spark, "warehouse")
     specs = {
         "staging_events": STAGING_EVENTS, "staging_songs": STAGING_SONGS,
         "songplays": WAREHOUSE_SONGPLAYS, "users": USERS, "songs": SONGS, "artists": ARTISTS,
@@ -245,8 +252,8 @@ def warehouse_star_load(spark: SparkSession, root: str) -> DataFrame:
         drop_table(spark, t[name])
         create_table(spark, t[name], specs[name].ddl)
     _in_parallel(
-        lambda: append_rows(spark, t["staging_events"], stage_log(load_log(spark, root))),
-        lambda: append_rows(spark, t["staging_songs"], stage_catalog(load_catalog(spark, root))),
+        lambda: append_rows(spark, t["staging_events"], stage_log(log)),
+        lambda: append_rows(spark, t["staging_songs"], stage_catalog(catalog)),
     )
     events, songs = spark.table(t["staging_events"]), spark.table(t["staging_songs"])
 
@@ -276,6 +283,12 @@ def warehouse_star_load(spark: SparkSession, root: str) -> DataFrame:
     return _count_report(spark, {name: spark.table(t[name]) for name in WAREHOUSE_TABLES})
 
 
+def warehouse_star_load(spark: SparkSession, root: str) -> DataFrame:
+    """The warehouse load into a fresh namespace; rows per table after one load."""
+    namespace, _ = _namespace(spark, "warehouse")
+    return warehouse_load(spark, namespace, load_log(spark, root), load_catalog(spark, root))
+
+
 # --- pipeline ------------------------------------------------------------------------------------
 
 PIPELINE_DIMENSIONS = ("users", "songs", "artists", "time")
