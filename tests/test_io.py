@@ -122,3 +122,14 @@ def test_count_files_and_templated_slice(spark, scratch):
     assert render_template(template, "2019-01-05") == "log_data/2019/01/2019-01-05-events"
     df = scan_templated_prefix(spark, scratch, template, "2019-01-05", lambda glob: spark.read.schema(LOG_SCHEMA).json(glob))
     assert [r["page"] for r in df.collect()] == ["2019-01-05"]
+
+
+def test_partitioned_overwrite_replaces_every_folder(spark, scratch):
+    path = os.path.join(scratch, "fact")
+    sink_partitioned(spark.createDataFrame([(2018, 1)], "year int, v int"), path, ["year"])
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        sink_partitioned(spark.createDataFrame([(2019, 2)], "year int, v int"), path, ["year"])
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    assert [tuple(r) for r in spark.read.parquet(path).select("year", "v").collect()] == [(2019, 2)]

@@ -67,7 +67,11 @@ def sink_partitioned(
         laid_out = df.repartitionByRange(n, *[F.col(c) for c in list(cols) + list(within)])
     else:
         laid_out = df
-    laid_out.sortWithinPartitions(*cols).write.mode(mode).partitionBy(*cols).parquet(path)
+    writer = laid_out.sortWithinPartitions(*cols).write.mode(mode)
+    if mode == "overwrite":
+        # Replace the whole folder, not only the partitions present in this write.
+        writer = writer.option("partitionOverwriteMode", "static")
+    writer.partitionBy(*cols).parquet(path)
 
 
 # --- namespace tables with load modes ------------------------------------------------------------
@@ -95,9 +99,8 @@ def append_rows(spark: SparkSession, table: str, batch: DataFrame) -> None:
 
 
 def replace_rows(spark: SparkSession, table: str, batch: DataFrame) -> None:
-    """Empty a table, then load the batch into it."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-    batch.write.insertInto(table, overwrite=True)
+    """Empty a table, then load the batch into it (every partition, whatever the session setting)."""
+    batch.write.option("partitionOverwriteMode", "static").insertInto(table, overwrite=True)
 
 
 def rewrite_table(spark: SparkSession, table: str, contents: DataFrame, folder: str) -> None:

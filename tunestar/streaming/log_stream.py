@@ -117,12 +117,13 @@ def _merge_into_versions(target: str, key: list[str], schema: T.StructType):
 
     def merge(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         changed = changed.select(*schema.fieldNames())
         previous = _latest_before(spark, target, schema, batch_id)
         kept = previous.join(changed.select(*key), key, "left_anti")
         merged = kept.unionByName(changed).withColumn(VERSION, F.lit(batch_id).cast("long"))
-        merged.write.mode("overwrite").partitionBy(VERSION).parquet(target)
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            VERSION
+        ).parquet(target)
 
     return merge
 
