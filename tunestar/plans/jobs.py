@@ -26,8 +26,8 @@ from tunestar.functions import (
     path_date,
 )
 from tunestar.operators import loads, quality
-from tunestar.operators.filters import filter_plays, filter_user_plays
-from tunestar.operators.matching import match_first, match_inner, match_left
+from tunestar.operators.filters import filter_user_plays
+from tunestar.operators.matching import match_first
 from tunestar.operators.numbering import dense_row_numbers
 from tunestar.plans.inputs import load_catalog, load_log
 from tunestar.plans.star import (
