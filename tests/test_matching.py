@@ -65,3 +65,12 @@ def test_find_song(spark):
     got = sorted(tuple(r) for r in find_song(catalog, "Night Song", "The Band", 200.12345).collect())
     assert got == [("SOA", "ARA"), ("SOB", "ARB")]
     assert find_song(catalog, "Night Song", "The Band", 200.1234).count() == 0
+
+
+def test_salted_match_gives_the_same_rows(spark):
+    catalog, plays = _frames(spark)
+    hot = plays.unionByName(plays).unionByName(plays).repartition(3)
+    for how in (match_left, match_inner):
+        plain = sorted((tuple(r) for r in how(hot, catalog).collect()), key=repr)
+        salted = sorted((tuple(r) for r in how(hot, catalog, salt_buckets=4).collect()), key=repr)
+        assert plain == salted

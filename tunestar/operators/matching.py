@@ -35,20 +35,42 @@ def _condition(plays: DataFrame, side: DataFrame, with_duration: bool = True):
     return cond
 
 
-def _join(plays, catalog, keep, how, with_duration=True) -> DataFrame:
+def _join(plays, catalog, keep, how, with_duration=True, salt_buckets=None) -> DataFrame:
     side = _catalog_side(catalog, keep, with_duration)
-    joined = plays.join(side, _condition(plays, side, with_duration), how)
-    return joined.drop(_TITLE, _ARTIST, _DURATION)
-
+    if not salt_buckets:
+        joined = plays.join(side, _condition(plays, side, with_duration), how)
+        return joined.drop(_TITLE, _ARTIST, _DURATION)
+    # Salted join: plays are dealt round-robin into ``salt_buckets`` salts and every catalog row
+    # is repeated once per salt, so one very popular song is matched by many tasks.
+    salted = plays.withColumn("_m_salt", F.pmod(F.monotonically_increasing_id(), F.lit(salt_buckets)))
+    side = side.withColumn("_m_salt_c", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1).cast("long"))))
+    cond = _condition(salted, side, with_duration) & (salted["_m_salt"] == side["_m_salt_c"])
+    joined = salted.join(side, cond, how)
+    return joined.drop(_TITLE, _ARTIST, _DURATION, "_m_salt", "_m_salt_c")
+
+
+def match_inner(
+    log: DataFrame, catalog: DataFrame, keep: Sequence[str] = ("song_id", "artist_id"),
+    salt_buckets: int | None = None,
+) -> DataFrame:
+    """One row per (log row, catalog row) pair that matches; unmatched log rows are dropped.
+
+    ``salt_buckets`` spreads each match key over that many tasks (see :func:`match_left`).
+    """
+    return _join(log, catalog, keep, "inner", salt_buckets=salt_buckets)
 
-def match_inner(log: DataFrame, catalog: DataFrame, keep: Sequence[str] = ("song_id", "artist_id")) -> DataFrame:
-    """One row per (log row, catalog row) pair that matches; unmatched log rows are dropped."""
-    return _join(log, catalog, keep, "inner")
 
+def match_left(
+    plays: DataFrame, catalog: DataFrame, keep: Sequence[str] = ("song_id", "artist_id"),
+    salt_buckets: int | None = None,
+) -> DataFrame:
+    """Every play, once per matching catalog row, or once with NULL catalog columns.
 
-def match_left(plays: DataFrame, catalog: DataFrame, keep: Sequence[str] = ("song_id", "artist_id")) -> DataFrame:
-    """Every play, once per matching catalog row, or once with NULL catalog columns."""
-    return _join(plays, catalog, keep, "left")
+    By default hot keys are left to adaptive skew-join splitting.  With ``salt_buckets`` the join
+    is salted explicitly: the catalog projection grows by that factor and a key holding a large
+    share of all plays is split over that many tasks, with or without adaptive execution.
+    """
+    return _join(plays, catalog, keep, "left", salt_buckets=salt_buckets)
 
 
 def match_title_artist(plays: DataFrame, catalog: DataFrame, keep: Sequence[str] = ("song_id", "duration")) -> DataFrame:
