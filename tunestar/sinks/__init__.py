@@ -1,0 +1 @@
+"""Writers: round-trip CSV, partitioned and bucketed tables, versioned table rewrites and JDBC."""
