@@ -12,6 +12,7 @@ Each job writes its tables and returns their row counts (and check results) as a
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -417,7 +418,7 @@ def staged_run(
             spark, t["songs"], SONGS,
             songs.select("song_id", "title", "artist_id", "year", "duration").distinct(), "replace"),
         lambda: load_dimension(spark, t["artists"], ARTISTS, artists_batch, "merge", key="artist_id",
-                               folder=f"{folder}/artists-{run_day}"),
+                               folder=f"{folder}/artists-{run_day}-{uuid.uuid4().hex[:8]}"),
         lambda: load_dimension(spark, t["time"], TIME, time_parts(spark.table(t["songplays"]), weekday="sunday0"),
                                "replace"),
     )

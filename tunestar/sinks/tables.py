@@ -108,7 +108,8 @@ def rewrite_table(spark: SparkSession, table: str, contents: DataFrame, folder:
 
     A table cannot be overwritten while the same query reads it, so the new contents are written
     to a fresh folder first and the table is then pointed at it; readers see the old or the new
-    version, never a half-written one.
+    version, never a half-written one.  ``folder`` must be new for every attempt (a retried job
+    writes a new version rather than over a half-written one).
     """
     contents.write.mode("errorifexists").parquet(folder)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
