@@ -75,6 +75,23 @@ def approx_daily_listeners(spark: SparkSession, root: str, rsd: float = 0.01) ->
     )
 
 
+def plays_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Plays and listened seconds by UTC month, level and gender with every subtotal (a cube).
+
+    ``grouping_id`` tells subtotal rows from groups whose own value is NULL: bit 2 is set when
+    the month is rolled up, bit 1 for the level, bit 0 for the gender.  The cube expands each
+    partial aggregate, not each play, because Spark aggregates map-side first.
+    """
+    plays = filter_timed_plays(load_log(spark, root))
+    month = F.date_trunc("month", epoch_ms_to_timestamp("ts")).cast("date").alias("month")
+    return plays.cube(month, "level", "gender").agg(
+        F.grouping_id().cast("int").alias("grouping_id"),
+        F.count(F.lit(1)).alias("plays"),
+        # Summed as exact decimals (lengths carry five decimals), so subtotals add up exactly.
+        F.sum(F.col("length").cast("decimal(20,5)")).alias("listened_seconds"),
+    )
+
+
 def event_calendar_parts(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct play time as a timestamp, its whole second and its calendar parts."""
     ts = filter_plays(load_log(spark, root)).where(F.col("ts").isNotNull()).select("ts").distinct()
@@ -437,3 +454,12 @@ calendar AS (SELECT symbol, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY))
 SELECT c.symbol, c.missing_day FROM calendar c
 WHERE NOT EXISTS (SELECT 1 FROM daily_prices p WHERE p.symbol = c.symbol AND p.date = c.missing_day)
 """
+
+PLAYS_CUBE_SQL = """
+SELECT CAST(date_trunc('month', make_timestamp(ts * 1000)) AS DATE) AS month, level, gender,
+  CAST(grouping_id(CAST(date_trunc('month', make_timestamp(ts * 1000)) AS DATE), level, gender) AS INT)
+    AS grouping_id,
+  count(*) AS plays, sum(CAST(length AS DECIMAL(20,5))) AS listened_seconds
+FROM listen_events WHERE page = 'NextSong' AND ts IS NOT NULL
+GROUP BY CUBE (CAST(date_trunc('month', make_timestamp(ts * 1000)) AS DATE), level, gender)
+"""
