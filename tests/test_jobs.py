@@ -49,3 +49,32 @@ def test_refresh_modes(spark, scratch):
     root = _tables(spark, scratch, [_log_row("2019-01-01", 1546300800000)])
     got = [(r["run"], r["mode"], r["row_count"], r["passed"]) for r in jobs.dimension_refresh(spark, root).collect()]
     assert got == [(1, "append", 1, True), (2, "merge", 1, True), (3, "replace", 1, True)]
+
+
+def test_preview_rows_are_rows_of_the_table(spark, data_dir):
+    from collections import Counter
+
+    from tunestar.plans.inputs import load_log
+    from tunestar.plans.reports import preview_rows
+
+    root = os.path.join(data_dir, "odd")
+    table = Counter(tuple(r) for r in load_log(spark, root).collect())
+    preview = Counter(tuple(r) for r in preview_rows(spark, root).collect())
+    assert sum(preview.values()) == 5
+    assert all(table[row] >= n for row, n in preview.items())
+
+
+def test_source_row_ordinal_follows_stored_order(spark, data_dir):
+    import duckdb
+
+    from tunestar.plans.staging import source_row_ordinal
+
+    root = os.path.join(data_dir, "sf0.001")
+    got = sorted((r["source_file"], r["row_ordinal"], r["sessionId"], r["itemInSession"], r["ts"])
+                 for r in source_row_ordinal(spark, root).collect())
+    path = os.path.join(root, "listen_events.parquet")
+    want = sorted(duckdb.connect().execute(
+        f"SELECT source_file, row_number() OVER (PARTITION BY source_file ORDER BY file_row_number) - 1, "
+        f"sessionId, itemInSession, ts FROM read_parquet('{path}', file_row_number = true)"
+    ).fetchall())
+    assert got == want
