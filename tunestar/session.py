@@ -16,8 +16,14 @@ from pyspark.sql import SparkSession
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the session, assigning one only in local mode."""
-    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Spark Connect) session: the server owns the setting.
+        if not root:
+            raise RuntimeError("spark.checkpoint.dir is not set for this session")
+        return root
     if not root:
         current = sc.getCheckpointDir()
         if current:
