@@ -60,3 +60,14 @@ def test_users_and_daily_counts_streams(spark, scratch):
     days = sorted((r["day"].isoformat(), r["plays"]) for r in
                   log_stream.read_versioned(spark, days_t, log_stream.DAILY_PLAYS_SCHEMA).collect())
     assert days == [("2018-11-01", 2), ("2018-11-03", 1)]
+
+
+def test_streaming_command_line(spark, scratch):
+    from tunestar.streaming.__main__ import main
+
+    incoming = os.path.join(scratch, "in")
+    _log_file(incoming, "2018-11-01", [_play(1, 1541030400000), _play(1, 1541030400500)])
+    target, ckpt = os.path.join(scratch, "daily"), os.path.join(scratch, "ckpt")
+    main(["daily", "--logs", incoming, "--target", target, "--checkpoint", ckpt])
+    rows = log_stream.read_versioned(spark, target, log_stream.DAILY_PLAYS_SCHEMA).collect()
+    assert [(r["day"].isoformat(), r["plays"]) for r in rows] == [("2018-11-01", 2)]
