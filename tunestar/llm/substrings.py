@@ -23,7 +23,7 @@ from tunestar.llm.rolling import StretchHashes
 from tunestar.session import read_table, work_dir
 
 WINDOW_BYTES = 50
-ANCHOR_BYTES = 16
+ANCHOR_BYTES = 24
 #: A stretch holds at most so many windows; stretches compared by one task at once.
 MOST_WINDOWS = 255
 STRETCHES_PER_TASK = 20_000
