@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # A yyyy-mm-dd date inside a file name.
 PATH_DATE = r"([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
@@ -20,6 +20,19 @@ def is_decimal_number(text: Column | str) -> Column:
     return F.trim(_col(text)).rlike(DECIMAL_NUMBER)
 
 
+def _whole_number(number: Column) -> Column:
+    """The value of a decimal number with fraction or exponent, if integral; no digit is rounded away."""
+    sign = F.regexp_extract(number, r"^(-?)", 1)
+    whole = F.regexp_extract(number, r"^[+-]?([0-9]+)", 1)
+    digits = F.concat(whole, F.regexp_extract(number, r"\.([0-9]+)", 1))
+    exponent = F.regexp_extract(number, r"[eE]([+-]?[0-9]+)\z", 1)
+    point = F.length(whole) + F.when(exponent == "", 0).otherwise(exponent.try_cast("int"))
+    # Digits in front of the point, filled up with zeros.
+    before = F.when(point <= 0, "0").otherwise(F.rpad(F.substring(digits, F.lit(1), point), F.least(point, F.lit(400)), "0"))
+    behind = F.substring(digits, F.greatest(point, F.lit(0)) + 1, F.length(digits))
+    return F.when(behind.rlike(r"^0*\z"), F.concat(sign, before).try_cast("bigint"))
+
+
 def parse_number(text: Column | str, kind: str) -> Column:
     """Parse text as ``double`` or ``bigint``; NULL when it is not a decimal number.
 
@@ -31,15 +44,13 @@ def parse_number(text: Column | str, kind: str) -> Column:
     if kind == "double":
         return F.when(ok, t.try_cast("double"))
     if kind == "bigint":
-        exact = t.try_cast("decimal(38,10)")
-        whole = exact.try_cast("bigint")
-        return F.when(ok & (exact == whole), whole)
+        return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("bigint")).when(ok, _whole_number(t))
     raise ValueError(f"unsupported numeric kind {kind!r}")
 
 
 def digits_only(text: Column | str) -> Column:
     """True when the text is one or more ASCII digits and nothing else."""
-    return _col(text).rlike(r"^[0-9]+$")
+    return _col(text).rlike(r"^[0-9]+\z")
 
 
 def path_date(path: Column | str) -> Column:

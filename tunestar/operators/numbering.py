@@ -70,7 +70,11 @@ def dense_row_numbers(
     if not group_by:
         # One row per partition: a size bound known before running, safe to broadcast.
         offsets = F.broadcast(offsets)
-    numbered = fixed.join(offsets, [_PART, *group_by])
+    # Rows without a group are a group of their own, so the join must match NULL with NULL.
+    keys = [_PART, *group_by]
+    offsets = offsets.withColumnsRenamed({k: f"_n_key{i}" for i, k in enumerate(keys)})
+    same = [fixed[k].eqNullSafe(offsets[f"_n_key{i}"]) for i, k in enumerate(keys)]
+    numbered = fixed.join(offsets, same).drop(*[f"_n_key{i}" for i in range(len(keys))])
     return numbered.withColumn(
         name, (F.col("_n_offset") + F.col(_POS) - F.col("_n_first") + F.lit(start)).cast("long")
     ).drop(_MID, _PART, _POS, _TIE, "_n_first", "_n_offset")

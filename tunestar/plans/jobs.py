@@ -338,12 +338,13 @@ def hashed_fact_from_staging(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 def load_dimension(
     spark: SparkSession, table: str, spec: TableSpec, batch: DataFrame, mode: str,
-    key: str | None = None, folder: str | None = None,
+    key: str | None = None, folder: str | None = None, match_null: bool = False,
 ) -> None:
     """Create one dimension if missing and load it under ``mode``.
 
     Modes: ``append``, ``replace`` and ``merge`` (delete target rows whose ``key`` the batch
-    carries, then insert all batch rows; the merged table is written to ``folder``).
+    carries, then insert all batch rows; the merged table is written to ``folder``).  ``match_null``
+    lets a batch row without a key replace the target's rows without one.
     """
     create_table(spark, table, spec.ddl)
     batch = batch.select(*spec.columns)
@@ -354,7 +355,7 @@ def load_dimension(
     elif mode == "merge":
         if key is None or folder is None:
             raise ValueError("merge needs a key and a folder for the new table version")
-        merged = loads.load_delete_insert(spark.table(table), batch, [key])
+        merged = loads.load_delete_insert(spark.table(table), batch, [key], match_null)
         rewrite_table(spark, table, merged, folder)
     else:
         raise ValueError(f"unknown load mode {mode!r}")
@@ -390,19 +391,22 @@ def _in_parallel(*steps) -> None:
 
 def staged_run(
     spark: SparkSession, namespace: str, folder: str, log: DataFrame, catalog: DataFrame,
-    run_day: str, strict: bool = True,
+    run_day: str, strict: bool = True, paths: tuple[str, str] | None = None,
 ) -> DataFrame:
     """One scheduled run for a log day; returns rows and non-empty check per target table.
 
     Staging is emptied and refilled with the day's log files and the whole catalog; the hashed
     fact is appended; artists are merged by delete-then-insert on ``artist_id``; users, songs and
     time are replaced (time from the whole fact).  Independent steps run concurrently, in the
-    order the task graph allows.  Every dimension must end non-empty; with ``strict`` an empty one
+    order the task graph allows.  ``paths``, the day's lowest and highest file path, lets the scan skip
+    other days' row groups.  Every dimension must end non-empty; with ``strict`` an empty one
     fails the run.
     """
     t = {spec.name: f"{namespace}.{spec.name}" for spec in WAREHOUSE_SPECS}
     for spec in WAREHOUSE_SPECS:
         create_table(spark, t[spec.name], spec.ddl)
+    if paths:
+        log = log.where(F.col("source_file").between(*paths))
     day_rows = log.where(path_date("source_file") == F.to_date(F.lit(run_day)))
     _in_parallel(
         lambda: replace_rows(spark, t["staging_events"], stage_log(day_rows)),
@@ -418,7 +422,7 @@ def staged_run(
             spark, t["songs"], SONGS,
             songs.select("song_id", "title", "artist_id", "year", "duration").distinct(), "replace"),
         lambda: load_dimension(spark, t["artists"], ARTISTS, artists_batch, "merge", key="artist_id",
-                               folder=f"{folder}/artists-{run_day}-{uuid.uuid4().hex[:8]}"),
+                               folder=f"{folder}/artists-{run_day}-{uuid.uuid4().hex[:8]}", match_null=True),
         lambda: load_dimension(spark, t["time"], TIME, time_parts(spark.table(t["songplays"]), weekday="sunday0"),
                                "replace"),
     )
@@ -437,10 +441,10 @@ def hourly_staged_load(spark: SparkSession, root: str, run_day: str = "2019-01-0
     return staged_run(spark, namespace, folder, load_log(spark, root), load_catalog(spark, root), run_day)
 
 
-def log_days(log: DataFrame) -> list[str]:
-    """The distinct days named by the log's file paths, ascending (one value per day)."""
-    days = log.select(path_date("source_file").alias("d")).where(F.col("d").isNotNull()).distinct()
-    return [r["d"].isoformat() for r in days.orderBy("d").collect()]
+def log_days(log: DataFrame) -> dict[str, tuple[str, str]]:
+    """The days named by the log's file paths, ascending, each with its lowest and highest path."""
+    days = log.groupBy(path_date("source_file").alias("d")).agg(F.min("source_file"), F.max("source_file"))
+    return {d.isoformat(): (low, high) for d, low, high in days.where("d is not null").orderBy("d").collect()}
 
 
 def hourly_backfill(spark: SparkSession, root: str) -> DataFrame:
@@ -450,8 +454,8 @@ def hourly_backfill(spark: SparkSession, root: str) -> DataFrame:
     """
     namespace, folder = _namespace(spark, "backfill")
     log, catalog = load_log(spark, root), load_catalog(spark, root)
-    for day in log_days(log):
-        staged_run(spark, namespace, folder, log, catalog, day).collect()
+    for day, paths in log_days(log).items():
+        staged_run(spark, namespace, folder, log, catalog, day, paths=paths).collect()
     return _count_report(spark, {
         name: spark.table(f"{namespace}.{name}") for name in ("songplays", "users", "songs", "artists", "time")
     })

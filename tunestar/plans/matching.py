@@ -70,12 +70,14 @@ def find_song_ids(
 ) -> DataFrame:
     """Distinct (song_id, artist_id) for one title, artist name and duration.
 
-    Without parameters, probes with the complete catalog row of the smallest song id.
+    A parameter that isn't given is that of the complete catalog row with the smallest song id.
     """
     catalog = load_catalog(spark, root)
     if title is not None and name is not None and duration is not None:
         return find_song(catalog, title, name, duration)
     probe = default_song_probe(catalog)
+    given = {"title": title, "artist_name": name, "duration": duration}
+    probe = probe.withColumns({c: F.lit(value) for c, value in given.items() if value is not None})
     hits = catalog.join(
         probe,
         (catalog["title"] == probe["title"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,10 +83,18 @@ def table_exists(spark: SparkSession, table: str) -> bool:
 
 
 def create_table(spark: SparkSession, table: str, ddl: str) -> bool:
-    """Create a Parquet table with the declared columns if missing; True when it was created."""
-    existed = table_exists(spark, table)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet")
-    return not existed
+    """Create a Parquet table with the declared columns if missing; True when it was created.
+
+    Each created table gets a folder of its own below its namespace, so a table can be dropped and made
+    again also after :func:`rewrite_table` has pointed it elsewhere.
+    """
+    if table_exists(spark, table):
+        return False
+    namespace, _, name = table.rpartition(".")
+    root = spark.catalog.getDatabase(namespace or spark.catalog.currentDatabase()).locationUri
+    folder = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet LOCATION '{folder}'")
+    return True
 
 
 def drop_table(spark: SparkSession, table: str) -> None:
