@@ -5,6 +5,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -58,10 +59,11 @@ def test_piecewise_encoding_equals_encoding_whole_texts(encode):
     texts = [
         "", " ", "  ", "a  b", "a   b\n  c", "x \n y ", "   lead", "it's  we'll", "tab\t x  y", "end ", "\n",
         "<|endoftext|> a<|endoftext|>b", "é  z", "日本 語。 x", "a\x1c b\x1c  c", prose(1, 500),
+        "a \xa0 \xa0\r\nb", "c \u3000 \u3000", "\xa0 \xa0", "\t", " \n", None,
     ]
     encoder = PieceEncoder(open(tokenizer_file(), encoding="utf-8").read(), most_pieces=20)
     for _ in range(2):
-        ids, counts = encoder.encode(texts)
+        ids, counts = encoder.encode(pa.array(texts))
         assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [encode(t) for t in texts]
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tunestar.llm import arrow
 from tunestar.llm.token_files import END_ID
-from tunestar.llm.tokenizer import encoder, share_tokenizer, with_end
+from tunestar.llm.tokenizer import ENCODED_BYTES, encoder, share_tokenizer, with_end
 from tunestar.session import checkpoint_root, read_table
 
 SEQUENCE_TOKENS = 1024
@@ -80,8 +80,8 @@ def document_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_texts = encoder(shared.value).encode
-        for batch in arrow.bounded(batches, "text"):
-            ids, counts = with_end(*encode_texts(arrow.texts(batch["text"])), end_id)
+        for batch in arrow.bounded(batches, "text", ENCODED_BYTES):
+            ids, counts = with_end(*encode_texts(batch["text"]), end_id)
             ids = ids.astype("<u4", copy=False)
             rows = []
             for doc_id, at, n in zip(batch["doc_id"].to_pylist(), np.cumsum(counts) - counts, counts.tolist()):

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunestar.llm import arrow
-from tunestar.llm.tokenizer import encoder, share_tokenizer, with_end
+from tunestar.llm.tokenizer import ENCODED_BYTES, encoder, share_tokenizer, with_end
 from tunestar.session import read_table, work_dir
 
 END_ID = 2
@@ -51,8 +51,8 @@ def write_token_files(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start = TaskContext.get().partitionId(), 0
         encode_texts = encoder(shared.value).encode
-        for batch in arrow.bounded(batches, "text"):
-            ids, counts = with_end(*encode_texts(arrow.texts(batch["text"])), end_id)
+        for batch in arrow.bounded(batches, "text", ENCODED_BYTES):
+            ids, counts = with_end(*encode_texts(batch["text"]), end_id)
             starts = start + np.cumsum(counts) - counts
             start += len(ids)
             yield pa.RecordBatch.from_arrays(

@@ -12,12 +12,16 @@ import os
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 #: Pieces whose ids a worker keeps before it starts afresh (about 150 bytes each).
-MOST_PIECES = 700_000
+MOST_PIECES = 600_000
+#: Text bytes encoded at once.
+ENCODED_BYTES = 1 << 20
 JOINED = 64
 
 
@@ -66,71 +70,81 @@ class PieceEncoder:
         self.used = 0
         self.start = np.zeros(1 << 14, np.int64)
         self.size = np.zeros(1 << 14, np.int32)
+        #: Whether a run of white space may go on before or after the piece.
+        self.open_start = np.zeros(1 << 14, bool)
         self.open_end = np.zeros(1 << 14, bool)
-        self.empty = self.codes[""]
 
     def _encode(self, strings: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
 
-    def _store(self, pieces: list[str], counts: np.ndarray, ids: np.ndarray) -> None:
+    def _store(self, codes: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> None:
         while self.used + len(ids) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         self.ids[self.used : self.used + len(ids)] = ids
-        at = np.fromiter(map(self.codes.__getitem__, pieces), np.int64, len(pieces))
-        self.start[at] = self.used + np.cumsum(counts) - counts
-        self.size[at] = counts
+        self.start[codes] = self.used + np.cumsum(counts) - counts
+        self.size[codes] = counts
         self.used += len(ids)
 
     def _learn(self) -> None:
         """Encode the new pieces: plain ones many at a time, then cut where a token opens with a space."""
         new, self.codes.new = self.codes.new, []
+        base = len(self.codes) - len(new)
         while len(self.codes) > len(self.start):
-            for name in ("start", "size", "open_end"):
+            for name in ("start", "size", "open_start", "open_end"):
                 old = getattr(self, name)
                 setattr(self, name, np.concatenate([old, np.zeros_like(old)]))
-        alone, plain = [], []
-        for piece in new:
-            first = piece[:1] == " "  # opens its text; no space before it
-            if first or not piece or piece[-1].isspace():
-                alone.append(piece)
-                self.open_end[self.codes[piece]] = piece in ("", " ") or piece[-1].isspace()
-            else:
-                plain.append(piece)
-        groups = [plain[i : i + JOINED] for i in range(0, len(plain), JOINED)]
-        for i in range(0, len(groups), JOINED):
-            part = groups[i : i + JOINED]
-            for group, ids in zip(part, self._encode([" " + " ".join(g) for g in part])):
-                ids = np.array(ids, np.uint32)
-                opens = np.flatnonzero(self.leading_space[ids])
-                if len(opens) == len(group):
-                    self._store(group, np.diff(opens, append=len(ids)), ids)
-                else:
-                    alone.extend(group)
+        # A piece with a space in front opens its text; no space stands before it.
+        odd = np.fromiter((not p or p[0].isspace() or p[-1].isspace() for p in new), bool, len(new))
+        alone, plain = np.flatnonzero(odd).tolist(), np.flatnonzero(~odd)
+        for i in alone:
+            self.open_start[base + i] = not new[i] or new[i][0] != " " and new[i][0].isspace()
+            self.open_end[base + i] = not new[i] or new[i][-1].isspace()
+        for i in range(0, len(plain), JOINED * JOINED):
+            part = plain[i : i + JOINED * JOINED]
+            words = [new[k] for k in part.tolist()]
+            groups = [words[j : j + JOINED] for j in range(0, len(words), JOINED)]
+            found = self._encode([" " + " ".join(g) for g in groups])
+            lengths, members = np.array([len(x) for x in found]), np.array([len(g) for g in groups])
+            ids = np.fromiter(chain.from_iterable(found), np.uint32, lengths.sum())
+            opens = np.add.reduceat(self.leading_space[ids], np.cumsum(lengths) - lengths, dtype=np.int64)
+            clear = opens == members
+            alone += part[np.repeat(~clear, members)].tolist()
+            part, ids = part[np.repeat(clear, members)], ids[np.repeat(clear, lengths)]
+            self._store(base + part, np.diff(np.flatnonzero(self.leading_space[ids]), append=len(ids)), ids)
         if alone:
-            found = self._encode([p[1:] if p[:1] == " " else " " + p for p in alone])
+            pieces = [new[i] for i in alone]
+            found = self._encode([p[1:] if p[:1] == " " else " " + p for p in pieces])
             counts = np.array([len(x) for x in found])
-            self._store(alone, counts, np.fromiter(chain.from_iterable(found), np.uint32, counts.sum()))
+            ids = np.fromiter(chain.from_iterable(found), np.uint32, counts.sum())
+            self._store(base + np.array(alone), counts, ids)
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts in one array, and how many belong to each text."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of a string column in one array, and how many belong to each text; a null is empty."""
         if len(self.codes) > self.most_pieces:
             self._clear()
-        pieces = [text.split(" ") for text in texts]
-        for own in pieces:
-            own[0] = " " + own[0]
-        ends = np.cumsum([0, *map(len, pieces)])
-        codes = np.fromiter(map(self.codes.__getitem__, chain.from_iterable(pieces)), np.int64, ends[-1])
+        if not len(texts):
+            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        texts = texts.fill_null("")
+        pieces = pc.split_pattern(texts, " ")
+        ends = np.concatenate([[0], np.cumsum(pieces.value_lengths().to_numpy(), dtype=np.int64)])
+        pieces = pieces.flatten()
+        distinct = pieces.dictionary_encode()
+        # Much faster than to_pylist().
+        words = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = np.fromiter(map(self.codes.__getitem__, words), np.int64, len(words))
+        codes = known[distinct.indices.to_numpy()]
+        codes[ends[:-1]] = [self.codes[" " + piece] for piece in pieces.take(pa.array(ends[:-1])).to_pylist()]
         self._learn()
         sizes = self.size[codes].astype(np.int64)
         before = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.repeat(self.start[codes] - before[:-1], sizes) + np.arange(before[-1])]
         counts = np.diff(before[ends])
         # A run of white space that a cut would split: encode those texts in one go.
-        split = np.flatnonzero((codes[1:] == self.empty) & self.open_end[codes[:-1]]) + 1
+        split = np.flatnonzero(self.open_start[codes[1:]] & self.open_end[codes[:-1]]) + 1
         if len(split):
             again = np.unique(np.searchsorted(ends, split, side="right") - 1)
             parts = np.split(ids, np.cumsum(counts)[:-1])
-            for i, own in zip(again, self._encode([texts[i] for i in again])):
+            for i, own in zip(again, self._encode(texts.take(pa.array(again)).to_pylist())):
                 parts[i], counts[i] = np.array(own, np.uint32), len(own)
             ids = np.concatenate(parts)
         return ids, counts
