@@ -72,18 +72,25 @@ def anchored_stretches(
 
 
 def suffix_order(symbols: np.ndarray) -> np.ndarray:
-    """Start positions of all suffixes in their order, by doubling the compared length."""
-    rank, length = symbols.astype(np.int64), 1
+    """Start positions of all suffixes in their order, by doubling the compared length.
+
+    The first comparison takes as many symbols as fit one word.
+    """
+    bits = int(symbols.max() + 1).bit_length()
+    length = 63 // bits
+    key = np.zeros(len(symbols), np.int64)
+    for i in range(length):
+        key <<= bits
+        key[: max(len(key) - i, 0)] |= symbols[i:] + 1
     while True:
-        following = np.zeros_like(rank)
-        following[:-length] = rank[length:] + 1
-        key = rank * (len(rank) + int(symbols.max()) + 2) + following
         order = np.argsort(key, kind="stable")
         steps = np.diff(key[order]) != 0
         if steps.all():
             return order
-        rank = np.empty_like(rank)
+        rank = np.empty_like(key)
         rank[order] = np.concatenate([[0], np.cumsum(steps)])
+        key = rank * (len(rank) + 1)
+        key[:-length] += rank[length:] + 1
         length *= 2
 
 
