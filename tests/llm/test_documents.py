@@ -11,6 +11,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from tunestar.llm import decontamination, packing, secrets, sentence_spans, simhash, substrings, token_files
+from tunestar.llm.cuts import keyed_documents
 from tunestar.llm.tokenizer import PieceEncoder, tokenizer_file
 
 WORDS = "alpha bravo charlie delta echo foxtrot golf hotel india juliett kilo lima mike november".split()
@@ -181,6 +182,12 @@ def test_repeated_passages_go_from_later_documents_only(docs, no_docs):
     assert sentence_spans.drop_repeated_passages(no_docs).count() == 0
 
 
+def test_dealing_a_frequent_span_to_several_tasks_changes_nothing(docs):
+    keyed = keyed_documents(docs)
+    places = as_rows(sentence_spans.repeated_spans(keyed))
+    assert places and as_rows(sentence_spans.repeated_spans(keyed, places_per_share=1)) == places
+
+
 def test_benchmark_items_are_found_also_when_changed(spark, docs, no_docs):
     item = " ".join(np.random.default_rng(11).choice(WORDS, 40))
     changed = item.replace(" ", ", ", 3).upper().split()

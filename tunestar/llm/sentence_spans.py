@@ -23,11 +23,13 @@ SPAN_PARTS = 3
 SPAN_WORDS = 15
 #: One word in so many ends a part without a punctuation mark.
 WORDS_PER_BREAK = 8
+#: Places of one span that a task joins, at least; there are at most so many more shares than spans.
+PLACES_PER_SHARE, MOST_SHARES = 10_000, 100_000
 
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
 _MARK = np.isin(np.arange(256), list(b".!?,;:"))
 
-SPAN_SCHEMA = "id long, version long, start int, end int, span long"
+SPAN_SCHEMA = "id long, version long, start int, size int, again boolean, span long"
 
 
 def sentence_spans(
@@ -59,23 +61,46 @@ def sentence_spans(
     return document[begin], first[begin], last[end], hashes.of(first[begin], last[end])
 
 
-def repeated_spans(keyed: DataFrame, parts: int = SPAN_PARTS, words: int = SPAN_WORDS) -> DataFrame:
-    """Where a span stands that came before, by document id and then by position."""
+def seen_before(document: np.ndarray, span: np.ndarray) -> np.ndarray:
+    """Whether a span stands further up in its own document."""
+    again = np.zeros(len(span), bool)
+    order = np.lexsort((span, document))
+    again[order[1:]] = (np.diff(document[order]) == 0) & (span[order[1:]] == span[order[:-1]])
+    return again
+
+
+def repeated_spans(
+    keyed: DataFrame, parts: int = SPAN_PARTS, words: int = SPAN_WORDS, places_per_share: int = PLACES_PER_SHARE
+) -> DataFrame:
+    """Where a span stands that came before, by document id and then by position.
+
+    A span with very many places is dealt to several tasks.
+    """
+    checkpoint_root(keyed.sparkSession)
+
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrow.bounded(batches, "text"):
             data, ends = arrow.utf8_column(batch["text"])
             document, start, end, span = sentence_spans(data, ends, parts, words)
             ids, versions = (batch[c].to_numpy()[document] for c in ("id", "version"))
-            places = [(x - ends[document]).astype(np.int32) for x in (start, end)]
+            places = [x.astype(np.int32) for x in (start - ends[document], end - start)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (ids, versions, *places, span.view(np.int64))],
-                names=["id", "version", "start", "end", "span"],
+                [pa.array(x) for x in (ids, versions, *places, seen_before(document, span), span.view(np.int64))],
+                names=["id", "version", "start", "size", "again", "span"],
             )
 
     found = keyed.mapInArrow(spans, SPAN_SCHEMA)
-    place = F.struct("id", "version", "start")
-    first = found.groupBy("span").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return found.join(first, "span").where(place != F.col("first")).select("id", "version", "start", "end")
+    repeated = found.groupBy("span").agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1").checkpoint()
+    size = max(places_per_share, (repeated.agg(F.sum("n")).first()[0] or 0) // MOST_SHARES + 1)
+    repeated = repeated.withColumn("shares", F.ceil(F.col("n") / size).cast("int"))
+    # A span with several shares has more than ``size`` places, so there are fewer than MOST_SHARES of them.
+    hot = F.broadcast(repeated.where("shares > 1").select("span", "shares"))
+    share = F.coalesce(F.pmod(F.xxhash64("id", "version", "start"), F.col("shares")), F.lit(0)).cast("int")
+    dealt = found.join(hot, "span", "left").withColumn("share", share).drop("shares")
+    first = repeated.select("span", "first_id", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
+    return dealt.join(first, ["span", "share"]).where("again or id > first_id").select(
+        "id", "version", "start", (F.col("start") + F.col("size")).alias("end")
+    )
 
 
 def drop_repeated_passages(docs: DataFrame, parts: int = SPAN_PARTS, words: int = SPAN_WORDS) -> DataFrame:
@@ -83,9 +108,9 @@ def drop_repeated_passages(docs: DataFrame, parts: int = SPAN_PARTS, words: int
 
     The first document to hold a span keeps it: the smallest ``doc_id``, then the first place.  Documents
     with fewer than three parts or fifteen words lose nothing, nor do null and empty texts.  Rows that are
-    repeated with id and text count as one document and are treated alike.
+    repeated with id and text count as one document and are treated alike; rows that share just the id don't
+    remove each other's passages.
     """
-    checkpoint_root(docs.sparkSession)
     keyed = keyed_documents(docs)
     return cut_documents(keyed, repeated_spans(keyed, parts, words))
 
