@@ -44,7 +44,6 @@ def no_docs(spark):
 @pytest.fixture(scope="module")
 def encode():
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -60,6 +59,7 @@ def test_piecewise_encoding_equals_encoding_whole_texts(encode):
     texts = [
         "", " ", "  ", "a  b", "a   b\n  c", "x \n y ", "   lead", "it's  we'll", "tab\t x  y", "end ", "\n",
         "<|endoftext|> a<|endoftext|>b", "é  z", "日本 語。 x", "a\x1c b\x1c  c", prose(1, 500),
+        "x  <|endoftext|>  b <|endoftext|", "<|endoftext|>", " <|endoftext|> ",
         "a \xa0 \xa0\r\nb", "c \u3000 \u3000", "\xa0 \xa0", "\t", " \n", None,
     ]
     encoder = PieceEncoder(open(tokenizer_file(), encoding="utf-8").read(), most_pieces=20)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from itertools import chain
 
 import numpy as np
@@ -49,14 +50,17 @@ class _Codes(dict):
 
 
 class PieceEncoder:
-    """Encodes texts as ``Tokenizer.encode`` does without special tokens.
+    """Encodes texts as ``Tokenizer.encode`` does if it adds no special tokens.
 
-    Texts that spell a special token out get ordinary ids for it.
+    A text that spells an added token out gets that token's id there.
     """
 
     def __init__(self, definition: str, most_pieces: int = MOST_PIECES) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = "|".join(map(re.escape, added))
+        # Pieces joined by spaces must not spell an added token.
+        self.joined = 1 if any(" " in token for token in added) else JOINED
         self.most_pieces = most_pieces
         size = self.tokenizer.get_vocab_size()
         self.leading_space = np.array(
@@ -99,10 +103,10 @@ class PieceEncoder:
         for i in alone:
             self.open_start[base + i] = not new[i] or new[i][0] != " " and new[i][0].isspace()
             self.open_end[base + i] = not new[i] or new[i][-1].isspace()
-        for i in range(0, len(plain), JOINED * JOINED):
-            part = plain[i : i + JOINED * JOINED]
+        for i in range(0, len(plain), JOINED * self.joined):
+            part = plain[i : i + JOINED * self.joined]
             words = [new[k] for k in part.tolist()]
-            groups = [words[j : j + JOINED] for j in range(0, len(words), JOINED)]
+            groups = [words[j : j + self.joined] for j in range(0, len(words), self.joined)]
             found = self._encode([" " + " ".join(g) for g in groups])
             lengths, members = np.array([len(x) for x in found]), np.array([len(g) for g in groups])
             ids = np.fromiter(chain.from_iterable(found), np.uint32, lengths.sum())
@@ -125,7 +129,11 @@ class PieceEncoder:
         if not len(texts):
             return np.zeros(0, np.uint32), np.zeros(0, np.int64)
         texts = texts.fill_null("")
-        pieces = pc.split_pattern(texts, " ")
+        # White space beside an added token splits differently: encode those texts in one go.
+        whole = np.zeros(len(texts), bool)
+        if self.added:
+            whole = pc.match_substring_regex(texts, self.added).to_numpy(zero_copy_only=False).copy()
+        pieces = pc.split_pattern(pc.if_else(pa.array(whole), "", texts) if whole.any() else texts, " ")
         ends = np.concatenate([[0], np.cumsum(pieces.value_lengths().to_numpy(), dtype=np.int64)])
         pieces = pieces.flatten()
         distinct = pieces.dictionary_encode()
@@ -139,10 +147,11 @@ class PieceEncoder:
         before = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.repeat(self.start[codes] - before[:-1], sizes) + np.arange(before[-1])]
         counts = np.diff(before[ends])
-        # A run of white space that a cut would split: encode those texts in one go.
+        # So are texts with a run of white space that a cut would split.
         split = np.flatnonzero(self.open_start[codes[1:]] & self.open_end[codes[:-1]]) + 1
-        if len(split):
-            again = np.unique(np.searchsorted(ends, split, side="right") - 1)
+        whole[np.searchsorted(ends, split, side="right") - 1] = True
+        again = np.flatnonzero(whole)
+        if len(again):
             parts = np.split(ids, np.cumsum(counts)[:-1])
             for i, own in zip(again, self._encode(texts.take(pa.array(again)).to_pylist())):
                 parts[i], counts[i] = np.array(own, np.uint32), len(own)
