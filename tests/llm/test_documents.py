@@ -182,6 +182,19 @@ def test_repeated_passages_go_from_later_documents_only(docs, no_docs):
     assert sentence_spans.drop_repeated_passages(no_docs).count() == 0
 
 
+def test_a_passage_of_fifty_words_shares_a_span_wherever_it_stands():
+    rng = np.random.default_rng(12)
+    for words in (WORDS, [f"{a}{b}" for a in WORDS for b in WORDS]):
+        for _ in range(300):
+            passage = " ".join(rng.choice(words, 50))
+            texts = [" ".join([*rng.choice(words, n), passage, *rng.choice(words, n)]).encode() for n in (9, 30)]
+            texts += [passage.encode(), b"short text"]
+            ends = np.cumsum([0, *map(len, texts)])
+            document, *_, span = sentence_spans.sentence_spans(np.frombuffer(b"".join(texts), np.uint8), ends)
+            first, second, alone = (set(span[document == i].tolist()) for i in range(3))
+            assert first & second & alone
+
+
 def test_dealing_a_frequent_span_to_several_tasks_changes_nothing(docs):
     keyed = keyed_documents(docs)
     places = as_rows(sentence_spans.repeated_spans(keyed))

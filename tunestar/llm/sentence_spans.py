@@ -1,7 +1,8 @@
 """Remove passages that other documents hold already, by spans of consecutive sentence parts.
 
-A part ends at a punctuation mark; in text with few marks it also ends after some words, chosen by their
-hash, so that a passage falls into the same parts wherever it stands.  A span starts at each part and is
+A part ends at a punctuation mark; where eight words follow each other without one, it also ends after the
+word with the least hash among them.  So no part is longer, and a passage falls into the same parts
+wherever it stands, but for its first and last few words.  A span starts at each part and is
 the shortest run of at least three parts and fifteen words.
 """
 
@@ -17,11 +18,12 @@ from pyspark.sql import functions as F
 from tunestar.llm import arrow
 from tunestar.llm.cuts import cut_documents, keyed_documents
 from tunestar.llm.rolling import StretchHashes
+from tunestar.llm.substrings import sliding_minimum
 from tunestar.session import checkpoint_root, read_table
 
 SPAN_PARTS = 3
 SPAN_WORDS = 15
-#: One word in so many ends a part without a punctuation mark.
+#: Of so many consecutive words at least one ends a part.
 WORDS_PER_BREAK = 8
 #: Places of one span that a task joins, at least; there are at most so many more shares than spans.
 PLACES_PER_SHARE, MOST_SHARES = 10_000, 100_000
@@ -32,6 +34,15 @@ _MARK = np.isin(np.arange(256), list(b".!?,;:"))
 SPAN_SCHEMA = "id long, version long, start int, size int, again boolean, span long"
 
 
+def least_nearby(values: np.ndarray, document: np.ndarray, width: int) -> np.ndarray:
+    """Whether a value, above zero, is the least of any ``width`` consecutive ones of its document; ties count."""
+    least = sliding_minimum(values, width)
+    least[document[: len(least)] != document[width - 1 :]] = 0
+    # No minimum around a value exceeds it, so the greatest of them tells.
+    edge = np.zeros(width - 1, np.uint64)
+    return ~sliding_minimum(~np.concatenate([edge, least, edge]), width)[: len(values)] == values
+
+
 def sentence_spans(
     data: np.ndarray, ends: np.ndarray, parts: int = SPAN_PARTS, words: int = SPAN_WORDS
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -48,8 +59,9 @@ def sentence_spans(
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
     hashes = StretchHashes(data)
     document = np.searchsorted(ends, first, side="right") - 1
-    breaks = _MARK[data[last - 1]] | (hashes.of(first, last) % np.uint64(WORDS_PER_BREAK) == 0)
-    breaks |= np.diff(document, append=-1) != 0
+    marked = _MARK[data[last - 1]]
+    order = np.where(marked, np.uint64(1), hashes.of(first, last) | np.uint64(2))
+    breaks = marked | least_nearby(order, document, WORDS_PER_BREAK) | (np.diff(document, append=-1) != 0)
     # Part i holds the words from bounds[i] up to bounds[i + 1].
     bounds = np.concatenate([[0], np.flatnonzero(breaks) + 1])
     begin = np.arange(len(bounds) - 1)
