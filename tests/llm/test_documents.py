@@ -182,6 +182,22 @@ def test_repeated_passages_go_from_later_documents_only(docs, no_docs):
     assert sentence_spans.drop_repeated_passages(no_docs).count() == 0
 
 
+def test_a_passage_with_many_continuations_never_meets_in_one_task(spark, monkeypatch):
+    compare = substrings.held_by_smaller
+
+    def bounded(texts, ids, window):
+        held = [{x[i : i + window] for i in range(len(x) - window + 1)} for x in texts]
+        assert max(sum(w in other for other in held) for own in held for w in own) <= 10
+        return compare(texts, ids, window)
+
+    monkeypatch.setattr(substrings, "STRETCHES_PER_TASK", 10)
+    monkeypatch.setattr(substrings, "held_by_smaller", bounded)
+    rows = [(i, f"{PASSAGE[:90]}{hashlib.sha256(bytes([i])).hexdigest()}") for i in range(60)]
+    found = substrings.drop_repeated_substrings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = [(*tuple(r)[:4], hashlib.sha256(r.kept).hexdigest()) for r in found]
+    assert sorted(got, key=repr) == brute_substrings(rows)
+
+
 def test_a_passage_of_fifty_words_shares_a_span_wherever_it_stands():
     rng = np.random.default_rng(12)
     for words in (WORDS, [f"{a}{b}" for a in WORDS for b in WORDS]):

@@ -5,7 +5,8 @@ are brought together first.  The least hash among a window's short substrings is
 have equal anchors, and neighbouring windows mostly share one.  Only stretches whose anchor occurs in
 several documents go on.  Equal stretches settle by their hash.  The others meet by anchor in a
 Burrows-Wheeler transform, where all intervals of equal prefixes are extended backward one symbol at a
-time, up to the window length.
+time, up to the window length.  Where too many different stretches share an anchor for that, their windows
+are grouped by their bytes.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ STRETCHES_PER_TASK = 20_000
 
 STRETCH_SCHEMA = "anchor long, id long, version long, start int, shape long"
 PLACE_SCHEMA = "id long, version long, start int, end int"
+WINDOW_SCHEMA = "id long, version long, start int, held binary"
+WINDOWS_PER_BATCH = 1 << 16
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -125,6 +128,47 @@ def held_by_smaller(texts: list[bytes], ids: np.ndarray, window: int = WINDOW_BY
     return text[found], found - (stops - lengths + 1)[text[found]]
 
 
+def held_by_smaller_ids(rows: DataFrame, key: str, frequent: int) -> DataFrame:
+    """The rows whose ``key`` a row with a smaller ``id`` has too.
+
+    Keys of more than ``frequent`` rows are broadcast, so their rows needn't meet in one task.
+    """
+    firsts = rows.groupBy(key).agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
+    often, seldom = F.broadcast(firsts.where(F.col("n") > frequent)), firsts.where(F.col("n") <= frequent)
+    others = rows.join(often.select(key), key, "left_anti").join(seldom, key)
+    return rows.join(often, key).unionByName(others).where("id > first_id")
+
+
+def crowded_windows(keyed: DataFrame, anchors: list[int], window: int) -> DataFrame:
+    """``id``, ``version``, ``start`` and bytes of each window with one of the ``anchors``."""
+    shared = keyed.sparkSession.sparkContext.broadcast(np.array(anchors, np.int64))
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrow.bounded(batches, "text"):
+            data, ends = arrow.utf8_column(batch["text"])
+            first, count, anchor, _ = anchored_stretches(data, ends, window)
+            own = np.isin(anchor.view(np.int64), shared.value)
+            first, count = first[own], count[own]
+            places = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+            for i in range(0, len(places), WINDOWS_PER_BATCH):
+                at = places[i : i + WINDOWS_PER_BATCH]
+                document = np.searchsorted(ends, at, side="right") - 1
+                held = np.lib.stride_tricks.sliding_window_view(data, window)[at]
+                offsets = np.arange(len(at) + 1, dtype=np.int32) * np.int32(window)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        *(pa.array(batch[c].to_numpy()[document]) for c in ("id", "version")),
+                        pa.array((at - ends[document]).astype(np.int32)),
+                        pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(held)]),
+                    ],
+                    names=["id", "version", "start", "held"],
+                )
+
+    path = work_dir(keyed.sparkSession, "crowded-windows")
+    keyed.mapInArrow(windows, WINDOW_SCHEMA).write.option("compression", "zstd").parquet(path)
+    return keyed.sparkSession.read.schema(WINDOW_SCHEMA).parquet(path)
+
+
 def repeated_stretches(keyed: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     """Byte positions covered by windows that also start in a document with a smaller id."""
     spark = keyed.sparkSession
@@ -159,13 +203,18 @@ def repeated_stretches(keyed: DataFrame, window: int = WINDOW_BYTES) -> DataFram
         "id", "version", "start", (F.col("start") + count + window - 1).alias("end")
     )
 
-    tasks = shared.count() // STRETCHES_PER_TASK + 1
+    size, most = shared.groupBy("anchor").count().agg(F.sum("count"), F.max("count")).first()
+    tasks = (size or 0) // STRETCHES_PER_TASK + 1
+    # Fewer anchors than tasks are so crowded.
+    crowded = F.col("rivals") > STRETCHES_PER_TASK
+    hot = [row.anchor for row in rivals.where(crowded).collect()] if (most or 0) > STRETCHES_PER_TASK else []
+    if hot:
+        windows = held_by_smaller_ids(crowded_windows(keyed, hot, window), "held", STRETCHES_PER_TASK)
+        copies = copies.union(windows.select("id", "version", "start", (F.col("start") + window).alias("end")))
     open_cases = (
-        marked.where("id = first_id").join(rivals, "anchor")
+        marked.where("id = first_id").join(rivals.where(~crowded), "anchor")
         .groupBy("id", "version")
-        .agg(F.collect_list(F.struct(
-            "anchor", "start", count.alias("count"), (F.col("rivals") > STRETCHES_PER_TASK).alias("hot")
-        )).alias("cases"))
+        .agg(F.collect_list(F.struct("anchor", "start", count.alias("count"))).alias("cases"))
     )
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,16 +223,8 @@ def repeated_stretches(keyed: DataFrame, window: int = WINDOW_BYTES) -> DataFram
             texts, cases = arrow.byte_texts(batch["text"]), batch["cases"].to_pylist()
             for key, version, text, own in zip(batch["id"].to_pylist(), batch["version"].to_pylist(), texts, cases):
                 for case in own:
-                    start, windows = case["start"], case["count"]
-                    if not case["hot"]:
-                        rows.append((case["anchor"] % tasks, key, version, start, text[start : start + windows + window - 1]))
-                        continue
-                    # Too many stretches share this anchor: deal its windows out one by one.
-                    data = np.frombuffer(text, np.uint8, windows + window - 1, start)
-                    dealt = StretchHashes(data).sliding(window) % np.uint64(tasks)
-                    rows += [
-                        (task, key, version, at, text[at : at + window]) for at, task in enumerate(dealt.tolist(), start)
-                    ]
+                    start, end = case["start"], case["start"] + case["count"] + window - 1
+                    rows.append((case["anchor"] % tasks, key, version, start, text[start:end]))
             yield pa.RecordBatch.from_pylist(
                 [dict(zip(_CASE.names, row)) for row in rows], schema=_CASE
             )
