@@ -198,6 +198,19 @@ def test_a_passage_with_many_continuations_never_meets_in_one_task(spark, monkey
     assert sorted(got, key=repr) == brute_substrings(rows)
 
 
+def test_stretches_whose_hashes_agree_by_half_stay(spark):
+    letters = np.random.default_rng(4).integers(97, 123, (400_000, 50), np.uint8)
+    letters[:, :42] = letters[0, :42]
+    _, _, anchor, content = substrings.anchored_stretches(letters.ravel(), np.arange(len(letters) + 1) * 50)
+    half = content >> np.uint64(32)
+    order = np.lexsort((half, anchor))
+    alike = np.flatnonzero((np.diff(half[order]) == 0) & (np.diff(anchor[order]) == 0))
+    pairs = [order[i : i + 2] for i in alike if content[order[i]] != content[order[i + 1]]]
+    rows = [(i, letters[k].tobytes().decode()) for i, k in enumerate(pairs[0])]
+    found = substrings.drop_repeated_substrings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.n_removed for r in found] == [0, 0]
+
+
 def test_a_passage_of_fifty_words_shares_a_span_wherever_it_stands():
     rng = np.random.default_rng(12)
     for words in (WORDS, [f"{a}{b}" for a in WORDS for b in WORDS]):

@@ -29,7 +29,7 @@ ANCHOR_BYTES = 24
 MOST_WINDOWS = 255
 STRETCHES_PER_TASK = 20_000
 
-STRETCH_SCHEMA = "anchor long, id long, version long, start int, shape long"
+STRETCH_SCHEMA = "anchor long, id long, version long, start int, count int, content long"
 PLACE_SCHEMA = "id long, version long, start int, end int"
 WINDOW_SCHEMA = "id long, version long, start int, held binary"
 WINDOWS_PER_BATCH = 1 << 16
@@ -178,15 +178,15 @@ def repeated_stretches(keyed: DataFrame, window: int = WINDOW_BYTES) -> DataFram
             data, ends = arrow.utf8_column(batch["text"])
             first, count, anchor, content = anchored_stretches(data, ends, window)
             document = np.searchsorted(ends, first, side="right") - 1
-            shape = (content >> np.uint64(32) << np.uint64(32)) | count.astype(np.uint64)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(anchor.view(np.int64)),
                     *(pa.array(batch[c].to_numpy()[document]) for c in ("id", "version")),
                     pa.array((first - ends[document]).astype(np.int32)),
-                    pa.array(shape.view(np.int64)),
+                    pa.array(count.astype(np.int32)),
+                    pa.array(content.view(np.int64)),
                 ],
-                names=["anchor", "id", "version", "start", "shape"],
+                names=["anchor", "id", "version", "start", "count", "content"],
             )
 
     found = keyed.mapInArrow(stretches, STRETCH_SCHEMA)
@@ -195,12 +195,11 @@ def repeated_stretches(keyed: DataFrame, window: int = WINDOW_BYTES) -> DataFram
     found.join(several.select("anchor"), "anchor").write.option("compression", "zstd").parquet(path)
     shared = spark.read.schema(STRETCH_SCHEMA).parquet(path)
 
-    firsts = shared.groupBy("anchor", "shape").agg(F.min("id").alias("first_id"))
+    firsts = shared.groupBy("anchor", "count", "content").agg(F.min("id").alias("first_id"))
     rivals = firsts.groupBy("anchor").agg(F.count("*").alias("rivals")).where("rivals > 1")
-    marked = shared.join(firsts, ["anchor", "shape"])
-    count = F.col("shape").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
+    marked = shared.join(firsts, ["anchor", "count", "content"])
     copies = marked.where("id > first_id").select(
-        "id", "version", "start", (F.col("start") + count + window - 1).alias("end")
+        "id", "version", "start", (F.col("start") + F.col("count") + window - 1).alias("end")
     )
 
     size, most = shared.groupBy("anchor").count().agg(F.sum("count"), F.max("count")).first()
@@ -214,7 +213,7 @@ def repeated_stretches(keyed: DataFrame, window: int = WINDOW_BYTES) -> DataFram
     open_cases = (
         marked.where("id = first_id").join(rivals.where(~crowded), "anchor")
         .groupBy("id", "version")
-        .agg(F.collect_list(F.struct("anchor", "start", count.alias("count"))).alias("cases"))
+        .agg(F.collect_list(F.struct("anchor", "start", "count")).alias("cases"))
     )
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
