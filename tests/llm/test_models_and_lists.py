@@ -30,6 +30,13 @@ def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     assert neighbours.nearest_vectors(frame.limit(0), frame.limit(0)).count() == 0
 
 
+def test_repeated_rows_hide_no_neighbour(spark):
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(3).normal(size=(40, 16)))]
+    once, often = (spark.createDataFrame(rows * n, "vec_id long, embedding array<double>") for n in (1, 7))
+    want, got = (sorted(map(tuple, neighbours.nearest_vectors(x, once).collect())) for x in (once, often))
+    assert len(want) == 5 * len(rows) and [x[:3] for x in got] == [x[:3] for x in want]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i + 1, i) for i in range(40)] + [(100, 100 + i) for i in range(30)] + [(7, 7), (3, 4)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())

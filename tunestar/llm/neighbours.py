@@ -139,9 +139,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 5, conf
             F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
         )
 
-    # Of equal vectors only the smallest ids can be among the nearest.
+    # Of equal vectors only the smallest ids can be among the nearest.  Repeated rows go first: they would
+    # take the places of other vectors in a search, and all meet in one task.
     same = Window.partitionBy("embedding").orderBy("vec_id")
-    stored = usable(vectors).withColumn("copy", F.dense_rank().over(same)).where(F.col("copy") <= count + 1)
+    stored = usable(vectors).distinct().withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= count + 1)
     stored = stored.select("vec_id", "embedding").checkpoint()
     asked = usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding")).checkpoint()
 
