@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -35,6 +36,16 @@ def bounded(
             start = stop
 
 
+def slices(data: bytes, gap: re.Pattern[bytes], most: int = BATCH_BYTES) -> Iterator[bytes]:
+    """The same bytes in stretches of about ``most``, each cut after a match of ``gap``."""
+    start = 0
+    while start < len(data):
+        found = gap.search(data, start + most)
+        stop = found.end() if found else len(data)
+        yield data[start:stop]
+        start = stop
+
+
 def texts(column: pa.Array) -> list[str]:
     """A string column as Python texts; a null counts as empty."""
     return column.fill_null("").to_pylist()
