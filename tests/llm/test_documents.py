@@ -1,11 +1,13 @@
 """Every document operator against a plain computation on small rows, odd ones included."""
 
+import glob
 import hashlib
 import re
 import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -62,12 +64,34 @@ def test_piecewise_encoding_equals_encoding_whole_texts(encode):
         "x  <|endoftext|>  b <|endoftext|", "<|endoftext|>", " <|endoftext|> ",
         "a \xa0 \xa0\r\nb", "c \u3000 \u3000", "\xa0 \xa0", "\t", " \n", None,
     ]
-    encoder = PieceEncoder(open(tokenizer_file(), encoding="utf-8").read(), most_pieces=20)
+    encoder = PieceEncoder(open(tokenizer_file(), encoding="utf-8").read(), most_bytes=2000)
     for _ in range(2):
         ids, counts = encoder.encode(pa.array(texts))
         assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [encode(t) for t in texts]
 
 
+def test_kept_pieces_stay_within_their_memory_also_without_spaces(encode):
+    rng = np.random.default_rng(8)
+    encoder = PieceEncoder(open(tokenizer_file(), encoding="utf-8").read(), most_bytes=1 << 20)
+    for _ in range(40):
+        text = "".join(map(chr, rng.integers(0x4E00, 0x9FA5, 30_000)))
+        assert encoder.encode(pa.array([text]))[0].tolist() == encode(text)
+        assert sum(map(len, encoder.codes)) + encoder.ids.nbytes < 3 << 20
+
+
+def test_token_files_are_stored_for_selective_reading(spark, scratch):
+    many = spark.createDataFrame([(i, prose(i % 50, 60)) for i in range(3000)], "doc_id long, text string")
+    token_files.write_token_files(many, f"{scratch}/small", row_group_bytes=4096, page_bytes=1024)
+    (file,) = glob.glob(f"{scratch}/small/*.parquet")
+    meta = pq.ParquetFile(file).metadata
+    assert meta.num_row_groups > 1
+    for group in (meta.row_group(i) for i in range(meta.num_row_groups)):
+        columns = {c.path_in_schema: c for c in (group.column(i) for i in range(group.num_columns))}
+        assert all(c.has_offset_index and c.has_column_index for c in columns.values())
+        assert "RLE_DICTIONARY" in columns["tokens.list.element"].encodings
+        assert "DELTA_BINARY_PACKED" in columns["part_start"].encodings
+
+
 def test_token_files_read_back_what_was_encoded(spark, docs, no_docs, encode, scratch):
     token_files.write_token_files(docs, f"{scratch}/all")
     read = token_files.read_token_files(spark, f"{scratch}/all").orderBy("start").collect()
@@ -174,6 +198,14 @@ def test_repeated_substrings(docs, no_docs, monkeypatch, per_task):
     assert substrings.drop_repeated_substrings(no_docs).count() == 0
 
 
+def test_very_long_texts_are_compared_part_by_part(docs, monkeypatch):
+    parts = substrings.text_parts
+    monkeypatch.setattr(substrings, "text_parts", lambda batches, window: parts(batches, window, 700))
+    found = substrings.drop_repeated_substrings(docs).collect()
+    got = [(*tuple(r)[:4], hashlib.sha256(r.kept).hexdigest()) for r in found]
+    assert sorted(got, key=repr) == brute_substrings(TEXTS)
+
+
 def test_repeated_passages_go_from_later_documents_only(docs, no_docs):
     found = {r.doc_id: r for r in sentence_spans.drop_repeated_passages(docs).collect()}
     assert found[4].n_removed == 0 and found[5].n_removed > len(PASSAGE) / 2

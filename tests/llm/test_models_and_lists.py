@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tunestar.llm import neighbours, toxicity
+from tunestar.llm import neighbours, toxicity, url_filter
 from tunestar.llm.components import connected_components
 from tunestar.llm.url_filter import filter_urls
 
@@ -84,3 +84,26 @@ def test_urls_follow_the_longest_rule_then_the_list(spark):
         9: ("notexample.com", "/en/", "com/", "allow"), 10: ("b.com", "", None, "allow"),
     }
     assert filter_urls(pages.limit(0), blocked.limit(0)).count() == 0
+
+
+def test_a_full_filter_changes_no_verdict(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "MOST_BLOCKS", 1)
+    hosts = ["a.com", "example.com", "www.example.com", "b.net", "c.org", "d.io"]
+    urls = [f"https://{h}{p}{i}" for h in hosts for p in ("/en/", "/es/", "/fr/", "/") for i in range(40)]
+    urls += urls[:9] + [None, "", "://", "no host"]
+    listed = [u for u in urls[::3] if u] * 2
+    schema = "page_id long, url string, host string, verdict int, page string, block int"
+    pages = spark.createDataFrame([(i, u, "h", 1, "p", 2) for i, u in enumerate(urls)], schema)
+    found = filter_urls(pages, spark.createDataFrame([(u,) for u in listed], "url string")).collect()
+
+    def verdict(url):
+        host, _, path = (url or "").partition("://")[2].partition("/")
+        fits = [
+            (len(h + p), v) for h, p, v in url_filter.RULES
+            if (host == h or host.endswith(f".{h}")) and f"/{path}".startswith(p)
+        ]
+        bare = (url or "").replace("www.", "")
+        on_list = bool(host) and bare in {u.replace("www.", "") for u in listed}
+        return max(fits)[1] if fits else "block" if on_list else "allow"
+
+    assert {r.page_id: r.verdict for r in found} == {i: verdict(u) for i, u in enumerate(urls)}

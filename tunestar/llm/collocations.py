@@ -20,7 +20,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunestar.llm import arrow
-from tunestar.llm.counting_filter import KEY_BITS, QuotientFilter, add_up, merge, permute, restore
+from tunestar.llm.counting_filter import (
+    FILTER_SCHEMA,
+    KEY_BITS,
+    add_up,
+    filter_rows,
+    merge_rows,
+    permute,
+    restore,
+)
 from tunestar.operators.numbering import dense_row_numbers
 from tunestar.session import read_table, work_dir
 
@@ -35,8 +43,8 @@ _GAPS = re.compile(rb"[ \t" + BREAK + rb"]")
 
 #: Text bytes in one row of codes; phrases counted by a task before it hands them on; phrases for each
 #: merging task.
-CHUNK_BYTES = 16 << 20
-HELD_PHRASES = 8 << 20
+CHUNK_BYTES = 8 << 20
+HELD_PHRASES = 2 << 20
 PHRASES_PER_RANGE = 4 << 20
 #: A key has room for three digits; words with larger numbers are told apart by pages.
 DIGIT_BITS = KEY_BITS // 3
@@ -46,9 +54,6 @@ COMMON_WORDS = 4096
 SHARES = 32
 
 CHUNK_SCHEMA = "chunk long, lang string, n long, words array<string>, counts array<long>, codes binary"
-FILTER_SCHEMA = (
-    "page long, part int, bits int, size int, runs binary, remainders binary, repeated binary, extra binary"
-)
 PHRASE_SCHEMA = "word1 long, word2 long, word3 long, a long"
 
 
@@ -141,26 +146,14 @@ def count_phrases(chunks: DataFrame, numbers: DataFrame, least: int, digits: int
     """
     total = chunks.agg(F.sum("n")).first()[0] or 0
     range_bits = (2 * total // PHRASES_PER_RANGE).bit_length()
-    bits = KEY_BITS - range_bits
-
-    def filters(pages: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """One filter for each page and range of keys."""
-        part = (keys >> np.uint64(bits)).astype(np.int64)
-        first = np.flatnonzero(np.diff(part, prepend=-1) | np.diff(pages.astype(np.int64), prepend=-1))
-        rows = []
-        for a, b in zip(first.tolist(), [*first[1:].tolist(), len(keys)]):
-            own = QuotientFilter.of(keys[a:b] & np.uint64((1 << bits) - 1), counts[a:b], bits)
-            rows.append({"page": int(pages[a]), "part": int(part[a])} | vars(own))
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows, schema=_FILTER)
 
     def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = defaultdict(list)
 
         def out() -> Iterator[pa.RecordBatch]:
             for page, own in held.items():
-                keys, counts = own[0] if len(own) == 1 else add_up(*map(np.concatenate, zip(*own)))
-                yield from filters(np.full(len(keys), page, np.uint64), keys, counts)
+                rows = filter_rows(*(own[0] if len(own) == 1 else add_up(*map(np.concatenate, zip(*own)))), range_bits)
+                yield rows.add_column(0, "page", pa.array([page] * rows.num_rows, pa.int64()))
             held.clear()
 
         size = 0
@@ -181,26 +174,18 @@ def count_phrases(chunks: DataFrame, numbers: DataFrame, least: int, digits: int
         yield from out()
 
     def total_counts(table: pa.Table) -> pa.Table:
-        page, part = table["page"][0].as_py(), table["part"][0].as_py()
-        fields = _FILTER.names[2:]
-        keys, counts = merge([QuotientFilter(**{k: row[k] for k in fields}) for row in table.to_pylist()])
+        keys, counts = merge_rows(table)
         often = counts >= least
-        words = unpack_phrases(page, restore(keys[often] | np.uint64(part << bits)), digits)
+        words = unpack_phrases(table["page"][0].as_py(), restore(keys[often]), digits)
         return pa.table([*words, counts[often]], names=["word1", "word2", "word3", "a"])
 
     numbered = numbers.groupBy("chunk").agg(F.collect_list(F.struct("at", "number")).alias("numbers"))
     counted = chunks.select("chunk", "codes").join(numbered, "chunk").select("codes", "numbers")
-    return counted.mapInArrow(count_chunks, FILTER_SCHEMA).groupBy("page", "part").applyInArrow(
+    return counted.mapInArrow(count_chunks, f"page long, {FILTER_SCHEMA}").groupBy("page", "part").applyInArrow(
         total_counts, PHRASE_SCHEMA
     )
 
 
-_FILTER = pa.schema([
-    ("page", pa.int64()), ("part", pa.int32()), ("bits", pa.int32()), ("size", pa.int32()),
-    *((name, pa.binary()) for name in ("runs", "remainders", "repeated", "extra")),
-])
-
-
 def _word(phrases: DataFrame, words: DataFrame, i: int) -> DataFrame:
     """Add text and count of the i-th word; rows of one of the most frequent words go to several tasks."""
     column = F.col(f"word{i}")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 KEY_BITS = 63
 _MASK = np.uint64((1 << KEY_BITS) - 1)
@@ -107,6 +108,32 @@ class QuotientFilter:
         return quotients << np.uint64(remainder_bits) | remainders, counts
 
 
+#: One filter with the number of its range of keys, as a row.
+FILTER_ROW = pa.schema([
+    ("part", pa.int32()), ("bits", pa.int32()), ("size", pa.int32()),
+    *((name, pa.binary()) for name in ("runs", "remainders", "repeated", "extra")),
+])
+FILTER_SCHEMA = "part int, bits int, size int, runs binary, remainders binary, repeated binary, extra binary"
+
+
+def filter_rows(mixed: np.ndarray, counts: np.ndarray, range_bits: int) -> pa.RecordBatch:
+    """Sorted permuted keys with their counts as one filter for each range; a range shares its top bits."""
+    bits = KEY_BITS - range_bits
+    part = (mixed >> np.uint64(bits)).astype(np.int64)
+    first = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
+    low = mixed & np.uint64((1 << bits) - 1)
+    filters = (QuotientFilter.of(low[a:b], counts[a:b], bits) for a, b in zip(first, [*first[1:], len(low)]))
+    rows = [{"part": int(part[a])} | vars(own) for a, own in zip(first, filters)]
+    return pa.RecordBatch.from_pylist(rows, schema=FILTER_ROW)
+
+
+def merge_rows(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The permuted keys of all filters of one range, and the sums of their counts."""
+    filters = [QuotientFilter(**row) for row in table.select(FILTER_ROW.names[1:]).to_pylist()]
+    keys, counts = merge(filters)
+    return keys | np.uint64(table["part"][0].as_py() << filters[0].bits), counts
+
+
 def merge(filters: list[QuotientFilter]) -> tuple[np.ndarray, np.ndarray]:
     """All permuted keys of several filters in order, with the sums of their counts."""
     if not filters:

@@ -2,8 +2,8 @@
 
 Comparing all suffixes of a corpus in one array isn't possible on a cluster, so windows that may be equal
 are brought together first.  The least hash among a window's short substrings is its anchor; equal windows
-have equal anchors, and neighbouring windows mostly share one.  Only stretches whose anchor occurs in
-several documents go on.  Equal stretches settle by their hash.  The others meet by anchor in a
+have equal anchors, and neighbouring windows mostly share one.  Anchors are counted first, so that only
+stretches whose anchor occurs more than once leave their task.  Equal stretches settle by their hash.  The others meet by anchor in a
 Burrows-Wheeler transform, where all intervals of equal prefixes are extended backward one symbol at a
 time, up to the window length.  Where too many different stretches share an anchor for that, their windows
 are grouped by their bytes.
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.llm import arrow
+from tunestar.llm.counting_filter import FILTER_SCHEMA, KEY_BITS, add_up, filter_rows, merge_rows
 from tunestar.llm.cuts import cut_documents, keyed_documents
 from tunestar.llm.rolling import StretchHashes
 from tunestar.session import read_table, work_dir
@@ -29,6 +30,13 @@ ANCHOR_BYTES = 24
 MOST_WINDOWS = 255
 STRETCHES_PER_TASK = 20_000
 
+#: Text whose anchors are counted by one task, and anchors that a task counts before it hands them on.
+TEXT_BYTES_PER_RANGE = 64 << 20
+HELD_ANCHORS = 2 << 20
+#: Repeated anchors are marked in at most so many bits (128 MB); with too many for that, more stretches
+#: than needed go on.
+MOST_BITS = 1 << 30
+
 STRETCH_SCHEMA = "anchor long, id long, version long, start int, count int, content long"
 PLACE_SCHEMA = "id long, version long, start int, end int"
 WINDOW_SCHEMA = "id long, version long, start int, held binary"
@@ -139,13 +147,59 @@ def held_by_smaller_ids(rows: DataFrame, key: str, frequent: int) -> DataFrame:
     return rows.join(often, key).unionByName(others).where("id > first_id")
 
 
+def text_parts(
+    batches: Iterator[pa.RecordBatch], window: int, most: int = arrow.BATCH_BYTES
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, int]]:
+    """Rows with their texts' bytes and offsets; a very long text comes in parts, each window in one.
+
+    The last value is the position of the part in its text.
+    """
+    for batch in arrow.bounded(batches, "text", most):
+        data, ends = arrow.utf8_column(batch["text"])
+        if batch.num_rows > 1 or len(data) <= 2 * most:
+            yield batch, data, ends, 0
+            continue
+        for start in range(0, len(data) - window + 1, most):
+            part = data[start : start + most + window - 1]
+            yield batch, part, np.array([0, len(part)]), start
+
+
+def repeated_anchors(keyed: DataFrame, window: int) -> np.ndarray:
+    """A bit for each value of an anchor's top bits, set if such an anchor occurs more than once."""
+    size = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    range_bits = (size // TEXT_BYTES_PER_RANGE).bit_length()
+    index_bits = min(max(size // 8, 1024, 8 << range_bits).bit_length(), MOST_BITS.bit_length() - 1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for _, data, ends, _ in text_parts(batches, window):
+            held.append(add_up(anchored_stretches(data, ends, window)[2] >> np.uint64(1)))
+            if sum(len(keys) for keys, _ in held) >= HELD_ANCHORS:
+                yield filter_rows(*add_up(*map(np.concatenate, zip(*held))), range_bits)
+                held = []
+        if held:
+            yield filter_rows(*add_up(*map(np.concatenate, zip(*held))), range_bits)
+
+    def mark(table: pa.Table) -> pa.Table:
+        keys, counts = merge_rows(table)
+        part = table["part"][0].as_py()
+        bits = np.zeros(1 << index_bits - range_bits, bool)
+        bits[(keys[counts > 1] >> np.uint64(KEY_BITS - index_bits)).astype(np.int64) - part * len(bits)] = True
+        return pa.table({"part": [part], "bits": [np.packbits(bits).tobytes()]})
+
+    marked = np.zeros((1 << range_bits, (1 << index_bits - range_bits) // 8), np.uint8)
+    counted = keyed.mapInArrow(count, FILTER_SCHEMA).groupBy("part").applyInArrow(mark, "part long, bits binary")
+    for part, bits in counted.collect():
+        marked[part] = np.frombuffer(bits, np.uint8)
+    return marked.ravel()
+
+
 def crowded_windows(keyed: DataFrame, anchors: list[int], window: int) -> DataFrame:
     """``id``, ``version``, ``start`` and bytes of each window with one of the ``anchors``."""
     shared = keyed.sparkSession.sparkContext.broadcast(np.array(anchors, np.int64))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrow.bounded(batches, "text"):
-            data, ends = arrow.utf8_column(batch["text"])
+        for batch, data, ends, offset in text_parts(batches, window):
             first, count, anchor, _ = anchored_stretches(data, ends, window)
             own = np.isin(anchor.view(np.int64), shared.value)
             first, count = first[own], count[own]
@@ -158,7 +212,7 @@ def crowded_windows(keyed: DataFrame, anchors: list[int], window: int) -> DataFr
                 yield pa.RecordBatch.from_arrays(
                     [
                         *(pa.array(batch[c].to_numpy()[document]) for c in ("id", "version")),
-                        pa.array((at - ends[document]).astype(np.int32)),
+                        pa.array((at - ends[document] + offset).astype(np.int32)),
                         pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(held)]),
                     ],
                     names=["id", "version", "start", "held"],
@@ -172,27 +226,30 @@ def crowded_windows(keyed: DataFrame, anchors: list[int], window: int) -> DataFr
 def repeated_stretches(keyed: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     """Byte positions covered by windows that also start in a document with a smaller id."""
     spark = keyed.sparkSession
+    shared_bits = spark.sparkContext.broadcast(repeated_anchors(keyed, window))
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrow.bounded(batches, "text"):
-            data, ends = arrow.utf8_column(batch["text"])
-            first, count, anchor, content = anchored_stretches(data, ends, window)
+        marked = shared_bits.value
+        unused_bits = np.uint64(64 - (8 * len(marked)).bit_length() + 1)
+        for batch, data, ends, offset in text_parts(batches, window):
+            columns = anchored_stretches(data, ends, window)
+            at = columns[2] >> unused_bits
+            repeated = marked[at >> np.uint64(3)] << (at & np.uint64(7)).astype(np.uint8) & 128 > 0
+            first, count, anchor, content = (column[repeated] for column in columns)
             document = np.searchsorted(ends, first, side="right") - 1
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(anchor.view(np.int64)),
                     *(pa.array(batch[c].to_numpy()[document]) for c in ("id", "version")),
-                    pa.array((first - ends[document]).astype(np.int32)),
+                    pa.array((first - ends[document] + offset).astype(np.int32)),
                     pa.array(count.astype(np.int32)),
                     pa.array(content.view(np.int64)),
                 ],
                 names=["anchor", "id", "version", "start", "count", "content"],
             )
 
-    found = keyed.mapInArrow(stretches, STRETCH_SCHEMA)
-    several = found.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     path = work_dir(spark, "shared-stretches")
-    found.join(several.select("anchor"), "anchor").write.option("compression", "zstd").parquet(path)
+    keyed.mapInArrow(stretches, STRETCH_SCHEMA).write.option("compression", "zstd").parquet(path)
     shared = spark.read.schema(STRETCH_SCHEMA).parquet(path)
 
     firsts = shared.groupBy("anchor", "count", "content").agg(F.min("id").alias("first_id"))

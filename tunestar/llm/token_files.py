@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunestar.llm import arrow
-from tunestar.llm.tokenizer import ENCODED_BYTES, encoder, share_tokenizer, with_end
+from tunestar.llm.tokenizer import ENCODED_BYTES, encoder, forget_pieces, share_tokenizer, with_end
 from tunestar.session import read_table, work_dir
 
 END_ID = 2
@@ -91,6 +91,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    forget_pieces()
     for batch in batches:
         tokens = batch["tokens"]
         ends = tokens.offsets.to_numpy()

@@ -19,8 +19,10 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-#: Pieces whose ids a worker keeps before it starts afresh (about 150 bytes each).
-MOST_PIECES = 600_000
+#: Memory for pieces and their ids that a worker keeps before it starts afresh, and what a piece takes
+#: besides its own text.
+PIECE_BYTES = 90 << 20
+BYTES_PER_PIECE = 100
 #: Text bytes encoded at once.
 ENCODED_BYTES = 1 << 20
 JOINED = 64
@@ -55,13 +57,13 @@ class PieceEncoder:
     A text that spells an added token out gets that token's id there.
     """
 
-    def __init__(self, definition: str, most_pieces: int = MOST_PIECES) -> None:
+    def __init__(self, definition: str, most_bytes: int = PIECE_BYTES) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.added = "|".join(map(re.escape, added))
         # Pieces joined by spaces must not spell an added token.
         self.joined = 1 if any(" " in token for token in added) else JOINED
-        self.most_pieces = most_pieces
+        self.most_bytes = most_bytes
         size = self.tokenizer.get_vocab_size()
         self.leading_space = np.array(
             [(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)]
@@ -72,6 +74,7 @@ class PieceEncoder:
         self.codes = _Codes()
         self.ids = np.zeros(1 << 16, np.uint32)
         self.used = 0
+        self.held_bytes = 0
         self.start = np.zeros(1 << 14, np.int64)
         self.size = np.zeros(1 << 14, np.int32)
         #: Whether a run of white space may go on before or after the piece.
@@ -92,6 +95,7 @@ class PieceEncoder:
     def _learn(self) -> None:
         """Encode the new pieces: plain ones many at a time, then cut where a token opens with a space."""
         new, self.codes.new = self.codes.new, []
+        self.held_bytes += sum(map(len, new)) + BYTES_PER_PIECE * len(new)
         base = len(self.codes) - len(new)
         while len(self.codes) > len(self.start):
             for name in ("start", "size", "open_start", "open_end"):
@@ -123,8 +127,11 @@ class PieceEncoder:
             self._store(base + np.array(alone), counts, ids)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of a string column in one array, and how many belong to each text; a null is empty."""
-        if len(self.codes) > self.most_pieces:
+        """All ids of a string column in one array, and how many belong to each text; a null is empty.
+
+        Kept pieces take about ``most_bytes``, whatever their length, and those of one call besides.
+        """
+        if self.held_bytes + self.ids.nbytes > self.most_bytes:
             self._clear()
         if not len(texts):
             return np.zeros(0, np.uint32), np.zeros(0, np.int64)
@@ -171,6 +178,11 @@ def encoder(definition: str) -> PieceEncoder:
     return _ENCODERS[key]
 
 
+def forget_pieces() -> None:
+    """Free the memory of this worker's encoders, for a stage that encodes nothing."""
+    _ENCODERS.clear()
+
+
 def with_end(ids: np.ndarray, counts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The same texts, each followed by ``end_id``."""
     return np.insert(ids, np.cumsum(counts), np.uint32(end_id)), counts + 1

@@ -98,7 +98,9 @@ def filter_urls(
     )
     possible = (
         judged.withColumn("block", _block(F.col("page"), blocks)).join(bloom, "block", "left")
-        .withColumn("possible", F.coalesce(_bits("page").bitwiseAND(F.col("bits")) == _bits("page"), F.lit(False)))
+        .withColumn("possible", F.col("page").isNotNull() & F.coalesce(
+            _bits("page").bitwiseAND(F.col("bits")) == _bits("page"), F.lit(False)
+        ))
     )
     columns = ("page_id", "host", "path", "rule")
     passed = possible.where(~F.col("possible")).select(*columns, F.coalesce("verdict", F.lit("allow")).alias("verdict"))
