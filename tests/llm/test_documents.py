@@ -122,6 +122,8 @@ def test_packing_places_every_piece_once_and_fills_sequences(docs, no_docs, enco
 def test_a_full_set_of_open_sequences_closes_the_fullest():
     sequences = packing.OpenSequences(10, most_open=2)
     assert [sequences.place(n) for n in (4, 8, 7, 2, 3, 6)] == [(0, 0), (1, 0), (2, 0), (2, 7), (0, 4), (3, 0)]
+    sequences = packing.OpenSequences(10, most_open=1)
+    assert [sequences.place(n) for n in (4, 9, 1, 6)] == [(0, 0), (1, 0), (0, 4), (2, 0)]
 
 
 def test_random_pieces_waste_under_two_percent():
@@ -292,6 +294,31 @@ def test_secrets_are_found_and_masked(spark, no_docs):
         1: [("assign", 2, 23), ("access", 29, 49)], 2: [("hex", 21, 37)], 3: [], 4: [], 5: [("random", 4, 25)],
         6: [("hex", 7, 47)], 7: [],
     }
+    assert secrets.scan_secrets(some.union(some)).count() == 2 * len(texts)
     masked = {r.doc_id: r.text for r in secrets.mask_documents(some).collect()}
     assert masked[3] is None and masked[5] == "run [secret] now" and not re.search("AKIA|ab1", masked[1])
     assert secrets.scan_secrets(no_docs).count() == 0
+
+
+def test_random_letters_are_secrets_and_words_are_not():
+    encoding = secrets.vocabulary(open(tokenizer_file("byte_bpe_50k.tiktoken"), "rb").read())
+    rng = np.random.default_rng(2)
+    letters = list("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    keys = ["".join(rng.choice(letters, 24)) for _ in range(100)]  # made-up keys
+    assert sum(secrets.looks_random(key + end, encoding) for key in keys for end in ("", "2024")) > 195
+    names = ["responsibilities_of_maintainers", "InternationalizationSupport2024", "2024-01-15T10-22-33-000123", "a" * 40]
+    assert not any(secrets.looks_random(name, encoding) for name in names)
+
+
+def test_every_long_string_is_held_against_every_known_secret():
+    encoding = secrets.vocabulary(open(tokenizer_file("byte_bpe_50k.tiktoken"), "rb").read())
+    rng = np.random.default_rng(6)
+    parts = ["zX9kQ2vB7mT4wR8pL1nC6", "0f" * 10, "AKIA" + "Q7" * 8, "token=zX9kQ2vB7mT4", "word", "x" * 30 + "=" + "0f" * 9]
+    text = " ".join(rng.choice(parts, 400))  # made-up credentials
+    found = secrets.find_secrets(text, encoding)
+    known = [x for x in found if x[0] != "random"]
+    want = [
+        m.span() for m in secrets.LONG_STRING.finditer(text)
+        if not any(s < m.end() and m.start() < e for _, s, e in known) and secrets.looks_random(m[0], encoding)
+    ]
+    assert want and [x[1:] for x in found if x[0] == "random"] == want

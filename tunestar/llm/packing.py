@@ -58,11 +58,11 @@ class OpenSequences:
             self.next_id += 1
         left = free - length
         if left:
-            if self.n_open == self.most_open:
-                self._take((self.free & -self.free).bit_length() - 1)
             self.by_free[left].append(sequence)
             self.free |= 1 << left
             self.n_open += 1
+            if self.n_open > self.most_open:
+                self._take((self.free & -self.free).bit_length() - 1)
         return sequence, self.capacity - free
 
 

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import base64
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import tiktoken
@@ -37,7 +39,8 @@ DIGEST = re.compile(
     r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
     r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})", re.I | re.A
 )
-#: Words and numbers joined by marks, such as names in code, paths and dates.
+#: Words and numbers joined by marks, such as names in code, paths and dates; its letters must read like words.
+LETTERS = re.compile("[A-Za-z]+")
 IDENTIFIER = re.compile(r"(?:[A-Za-z]+\d{0,4}|\d+)?(?:[+/_=-]+(?:[A-Za-z]+\d{0,4}|\d+)?)*")
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -66,11 +69,11 @@ def vocabulary(ranks: bytes) -> tiktoken.Encoding:
 
 def looks_random(string: str, encoding: tiktoken.Encoding) -> bool:
     """Whether a long string needs so many tokens that it can't be made of words."""
-    if DIGEST.fullmatch(string) or IDENTIFIER.fullmatch(string):
+    if DIGEST.fullmatch(string):
         return False
-    if string.isalpha() or not any(map(str.isalpha, string)):
-        return False
-    return len(string) < CHARACTERS_PER_TOKEN * len(encoding.encode_ordinary(string))
+    parts = LETTERS.findall(string) if IDENTIFIER.fullmatch(string) else [string]
+    tokens = sum(map(len, encoding.encode_ordinary_batch(parts, num_threads=1)))
+    return LEAST_ASSIGNED <= sum(map(len, parts)) < CHARACTERS_PER_TOKEN * tokens
 
 
 def find_secrets(text: str, encoding: tiktoken.Encoding) -> list[tuple[str, int, int]]:
@@ -81,10 +84,11 @@ def find_secrets(text: str, encoding: tiktoken.Encoding) -> list[tuple[str, int,
     found = [("assign", *m.span()) for m in ASSIGNED.finditer(text) if len(m[1]) >= LEAST_ASSIGNED]
     found += [("access", *m.span()) for m in ACCESS_KEY.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    known = found[:]
+    found.sort(key=lambda x: x[1])
+    starts, reach = [x[1] for x in found], [0, *accumulate((x[2] for x in found), max)]
     for match in LONG_STRING.finditer(text):
         start, end = match.span()
-        if all(e <= start or end <= s for _, s, e in known) and looks_random(match[0], encoding):
+        if reach[bisect_left(starts, end)] <= start and looks_random(match[0], encoding):
             found.append(("random", start, end))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 

@@ -1,7 +1,8 @@
 """Score texts for toxicity by their most telling passages.
 
 Every word gets log-odds of standing in a toxic text, with a Dirichlet prior: a rare word leans on the
-words that share its first letters, those on the words that share fewer, and so on up to all words.  A linear scan finds all maximal-scoring passages.
+words that share its first letters, those on the words that share fewer, and so on up to all words.  A linear scan finds all maximal-scoring
+passages.
 Extreme-value statistics say how unlikely such a passage is in a clean text of the same length, and a
 logistic curve turns that into a probability.
 """
@@ -24,8 +25,6 @@ from tunestar.session import read_table
 
 #: Labelled documents that the model is fitted on, at most, of each label.
 SAMPLE_PER_LABEL = 8_000
-#: Words and beginnings of words that a model holds, at most.
-MOST_WORDS = 100_000
 #: Lengths of the beginnings that are counted.
 STEM_LETTERS = (4, 5, 6, 7)
 #: Uses that the prior stands for.
@@ -37,8 +36,6 @@ MOST_SCORE = 4.0
 #: A passage counts if fewer than so many like it are expected in a clean text.
 SIGNIFICANCE = 0.05
 THRESHOLD = 0.3
-#: Ranks of passages that are tested; the evidence of a toxic text shows long before.
-MOST_RANKS = 50
 
 
 class _Scores(dict):
@@ -104,12 +101,13 @@ class ToxicityModel:
         Poisson distributed; the least probable r counts.
         """
         n, found = self._segments(text)
-        best = 0.0
-        for r, score in enumerate(sorted((x[2] for x in found), reverse=True)[:MOST_RANKS], 1):
-            log_expected = math.log(n) - self.decay * score
-            if log_expected < math.log(r):
-                best = max(best, math.exp(log_expected) + math.lgamma(r + 1) - r * log_expected)
-        return math.log1p(best)
+        if not found:
+            return 0.0
+        scores = np.sort([x[2] for x in found])[::-1]
+        rank = np.arange(1, len(scores) + 1)
+        log_expected = math.log(n) - self.decay * scores
+        surprise = np.exp(log_expected) + np.cumsum(np.log(rank)) - rank * log_expected
+        return math.log1p(max(surprise[log_expected < np.log(rank)], default=0.0))
 
     def probability(self, evidence: float) -> float:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.curve[0] + self.curve[1] * evidence))))
@@ -147,7 +145,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from labelled documents: three quarters of a bounded sample for words, the rest for the curve.
 
     ``labels`` holds ``doc_id`` and ``toxic``.  Null labels are left out; if rows disagree about a document,
-    it counts as toxic.  Without labels every text scores alike and low.
+    it counts as toxic.  Repeated documents count each time.  Without labels every text scores alike and
+    low.  The model holds every word that two documents of the sample use.
     """
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(
         (F.max("toxic") > 0).cast("int").alias("toxic")
@@ -180,10 +179,6 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     )
 
-    def most_used(table: DataFrame, name: str) -> list:
-        # A toxic use tells more than a clean one, being rarer.
-        return table.orderBy(F.desc(F.col("toxic") * 10 + F.col("clean")), name).limit(MOST_WORDS).collect()
-
     all_clean, all_toxic = counted.agg(F.sum("clean"), F.sum("toxic")).first()
     model = ToxicityModel(_Scores({}, {}, -DRIFT), examples=totals.get(1, 0))
     if not all_clean or not all_toxic:
@@ -199,10 +194,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         known = (shares[word[:n]] for n in reversed(STEM_LETTERS) if n < len(word) and word[:n] in shares)
         return (toxic + PRIOR * next(known, base)) / (toxic + clean + PRIOR)
 
-    for stem, clean, toxic in sorted(most_used(stems, "stem"), key=lambda row: len(row[0])):
+    for stem, clean, toxic in stems.where("clean + toxic > 1").orderBy(F.length("stem")).toLocalIterator():
         shares[stem] = share(stem, clean, toxic)
     words = {}
-    for word, clean, toxic in most_used(counted.where("clean + toxic > 1"), "word"):
+    for word, clean, toxic in counted.where("clean + toxic > 1").toLocalIterator():
         words[word] = log_odds(share(word, clean, toxic))
         scores.append(words[word])
         weights.append(clean)
@@ -219,8 +214,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 
 def score_texts(rows: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Replace ``text`` by ``evidence`` and ``score``, the probability that the text is toxic."""
-    others = [c for c in rows.columns if c != "text"]
+    """Replace ``text`` by ``evidence`` and ``score``, the probability that the text is toxic.
+
+    Columns that had these names before give way.
+    """
+    others = [c for c in rows.columns if c not in ("text", "evidence", "score")]
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,7 +230,7 @@ def score_texts(rows: DataFrame, model: ToxicityModel) -> DataFrame:
             )
 
     zero = F.lit(0.0)
-    return rows.mapInArrow(score, rows.drop("text").withColumns({"evidence": zero, "score": zero}).schema)
+    return rows.mapInArrow(score, rows.drop("text", "evidence", "score").withColumns({"evidence": zero, "score": zero}).schema)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
