@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.llm import arrow
-from tunestar.llm.counting_filter import FILTER_SCHEMA, KEY_BITS, add_up, filter_rows, merge_rows
+from tunestar.llm.counting_filter import FILTER_SCHEMA, KEY_BITS, add_up, filter_rows, merge_rows, permute
 from tunestar.llm.cuts import cut_documents, keyed_documents
 from tunestar.llm.rolling import StretchHashes
 from tunestar.session import read_table, work_dir
@@ -164,8 +164,13 @@ def text_parts(
             yield batch, part, np.array([0, len(part)]), start
 
 
+def spread(anchor: np.ndarray) -> np.ndarray:
+    """63-bit keys that are evenly spread; anchors, being least hashes, are mostly small."""
+    return permute(anchor >> np.uint64(1))
+
+
 def repeated_anchors(keyed: DataFrame, window: int) -> np.ndarray:
-    """A bit for each value of an anchor's top bits, set if such an anchor occurs more than once."""
+    """A bit for each value of an anchor's top bits after ``spread``, set if several texts hold such an anchor."""
     size = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     range_bits = (size // TEXT_BYTES_PER_RANGE).bit_length()
     index_bits = min(max(size // 8, 1024, 8 << range_bits).bit_length(), MOST_BITS.bit_length() - 1)
@@ -173,7 +178,12 @@ def repeated_anchors(keyed: DataFrame, window: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for _, data, ends, _ in text_parts(batches, window):
-            held.append(add_up(anchored_stretches(data, ends, window)[2] >> np.uint64(1)))
+            first, _, anchor, _ = anchored_stretches(data, ends, window)
+            keys, text = spread(anchor), np.searchsorted(ends, first, side="right")
+            order = np.argsort(keys, kind="stable")
+            keys, text = keys[order], text[order]
+            once = np.concatenate([[True], (np.diff(keys) != 0) | (np.diff(text) != 0)])[: len(keys)]
+            held.append(add_up(keys[once]))
             if sum(len(keys) for keys, _ in held) >= HELD_ANCHORS:
                 yield filter_rows(*add_up(*map(np.concatenate, zip(*held))), range_bits)
                 held = []
@@ -230,10 +240,10 @@ def repeated_stretches(keyed: DataFrame, window: int = WINDOW_BYTES) -> DataFram
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked = shared_bits.value
-        unused_bits = np.uint64(64 - (8 * len(marked)).bit_length() + 1)
+        unused_bits = np.uint64(KEY_BITS - (8 * len(marked)).bit_length() + 1)
         for batch, data, ends, offset in text_parts(batches, window):
             columns = anchored_stretches(data, ends, window)
-            at = columns[2] >> unused_bits
+            at = spread(columns[2]) >> unused_bits
             repeated = marked[at >> np.uint64(3)] << (at & np.uint64(7)).astype(np.uint8) & 128 > 0
             first, count, anchor, content = (column[repeated] for column in columns)
             document = np.searchsorted(ends, first, side="right") - 1
