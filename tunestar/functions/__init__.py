@@ -8,6 +8,7 @@ from tunestar.functions.text import (
     is_decimal_number,
     parse_number,
     path_date,
+    plain_text,
 )
 from tunestar.functions.time import (
     calendar_parts,
@@ -21,5 +22,5 @@ from tunestar.functions.time import (
 __all__ = [
     "calendar_parts", "concat_key", "digits_only", "empty_to_null", "epoch_ms_to_date",
     "epoch_ms_to_second", "epoch_ms_to_timestamp", "hash_key", "is_decimal_number",
-    "parse_number", "path_date", "previous_day", "second_text", "utc_date", "weekday_number",
+    "parse_number", "path_date", "plain_text", "previous_day", "second_text", "utc_date", "weekday_number",
 ]

@@ -63,3 +63,8 @@ def empty_to_null(text: Column | str) -> Column:
     """'' becomes NULL; other text is kept unchanged."""
     c = _col(text)
     return F.when(c != "", c)
+
+
+def plain_text(text: Column | str) -> Column:
+    """Text in lower case, each run of Unicode white space one space, and none at the ends."""
+    return F.trim(F.regexp_replace(F.lower(_col(text)), r"\p{IsWhite_Space}+", " "))

@@ -82,7 +82,8 @@ def _count_report(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFram
     ])
 
 
-def _namespace(spark: SparkSession, name: str) -> tuple[str, str]:
+def new_namespace(spark: SparkSession, name: str) -> tuple[str, str]:
+    """A fresh namespace for one run, and its folder."""
     out = work_dir(spark, name)
     namespace = f"{name}_{out.rsplit('-', 1)[-1]}"
     ensure_namespace(spark, namespace, out)
@@ -111,7 +112,7 @@ def star_from_files(catalog: DataFrame, log: DataFrame, output: str) -> DataFram
         fact = fact.withColumn("year", F.year("start_time")).withColumn("month", F.month("start_time"))
         sink_partitioned(fact, f"{output}/songplays", ["year", "month"])
 
-    _in_parallel(
+    run_in_parallel(
         write_fact,
         *[lambda name=name, df=df: df.write.mode("overwrite").parquet(f"{output}/{name}") for name, df in dims.items()],
     )
@@ -180,7 +181,7 @@ def relational_load(
     for name in STAR_TABLES:
         drop_table(spark, f"{namespace}.{name}")
         create_table(spark, f"{namespace}.{name}", specs[name].ddl)
-    _in_parallel(*[
+    run_in_parallel(*[
         lambda name=name: append_rows(spark, f"{namespace}.{name}", built[name].select(*specs[name].columns))
         for name in STAR_TABLES
     ])
@@ -196,7 +197,7 @@ def relational_load(
 
 def relational_star_load(spark: SparkSession, root: str, strict: bool = True) -> DataFrame:
     """The relational load into a fresh namespace; rows per table."""
-    namespace, _ = _namespace(spark, "relational")
+    namespace, _ = new_namespace(spark, "relational")
     return relational_load(spark, namespace, load_catalog(spark, root), load_log(spark, root), strict)
 
 
@@ -252,7 +253,7 @@ def warehouse_load(spark: SparkSession, namespace: str, log: DataFrame, catalog:
     for name in WAREHOUSE_TABLES:
         drop_table(spark, t[name])
         create_table(spark, t[name], specs[name].ddl)
-    _in_parallel(
+    run_in_parallel(
         lambda: append_rows(spark, t["staging_events"], stage_log(log)),
         lambda: append_rows(spark, t["staging_songs"], stage_catalog(catalog)),
     )
@@ -268,7 +269,7 @@ def warehouse_load(spark: SparkSession, namespace: str, log: DataFrame, catalog:
     fact = dense_row_numbers(
         fact, ["start_time", "session_id", "item_in_session", "song_id"], name="songplay_id", start=0
     )
-    _in_parallel(
+    run_in_parallel(
         lambda: append_rows(spark, t["songplays"], fact.select(*WAREHOUSE_SONGPLAYS.columns)),
         lambda: append_rows(spark, t["users"], events.select(*USERS.columns).distinct()),
         lambda: append_rows(spark, t["songs"], songs.select("song_id", "title", "artist_id", "year", "duration").distinct()),
@@ -286,7 +287,7 @@ def warehouse_load(spark: SparkSession, namespace: str, log: DataFrame, catalog:
 
 def warehouse_star_load(spark: SparkSession, root: str) -> DataFrame:
     """The warehouse load into a fresh namespace; rows per table after one load."""
-    namespace, _ = _namespace(spark, "warehouse")
+    namespace, _ = new_namespace(spark, "warehouse")
     return warehouse_load(spark, namespace, load_log(spark, root), load_catalog(spark, root))
 
 
@@ -382,9 +383,9 @@ def refresh_dimension(
     return quality.enforce(report, strict)
 
 
-def _in_parallel(*steps) -> None:
+def run_in_parallel(*steps, most: int = 8) -> None:
     """Run independent load steps as concurrent Spark jobs, as a task graph runs parallel tasks."""
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+    with ThreadPoolExecutor(max_workers=min(len(steps), most) or 1) as pool:
         for future in [pool.submit(step) for step in steps]:
             future.result()
 
@@ -408,7 +409,7 @@ def staged_run(
     if paths:
         log = log.where(F.col("source_file").between(*paths))
     day_rows = log.where(path_date("source_file") == F.to_date(F.lit(run_day)))
-    _in_parallel(
+    run_in_parallel(
         lambda: replace_rows(spark, t["staging_events"], stage_log(day_rows)),
         lambda: replace_rows(spark, t["staging_songs"], stage_catalog(catalog)),
     )
@@ -416,7 +417,7 @@ def staged_run(
     append_rows(spark, t["songplays"], hashed_fact_from_staging(events, songs))
     plays = events.where(F.col("page") == "NextSong")
     artists_batch = songs.select(*[F.col(a).alias(b) for a, b in ARTIST_RENAMES]).distinct()
-    _in_parallel(
+    run_in_parallel(
         lambda: load_dimension(spark, t["users"], USERS, plays.select(*USERS.columns).distinct(), "replace"),
         lambda: load_dimension(
             spark, t["songs"], SONGS,
@@ -437,7 +438,7 @@ def staged_run(
 
 def hourly_staged_load(spark: SparkSession, root: str, run_day: str = "2019-01-05") -> DataFrame:
     """One scheduled run on empty targets; rows and check result per target table."""
-    namespace, folder = _namespace(spark, "pipeline")
+    namespace, folder = new_namespace(spark, "pipeline")
     return staged_run(spark, namespace, folder, load_log(spark, root), load_catalog(spark, root), run_day)
 
 
@@ -452,7 +453,7 @@ def hourly_backfill(spark: SparkSession, root: str) -> DataFrame:
 
     A run whose check fails raises and stops the later runs.
     """
-    namespace, folder = _namespace(spark, "backfill")
+    namespace, folder = new_namespace(spark, "backfill")
     log, catalog = load_log(spark, root), load_catalog(spark, root)
     for day, paths in log_days(log).items():
         staged_run(spark, namespace, folder, log, catalog, day, paths=paths).collect()
@@ -463,7 +464,7 @@ def hourly_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 def dimension_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The artists dimension refreshed three times from the catalog: append, merge, replace."""
-    namespace, folder = _namespace(spark, "refresh")
+    namespace, folder = new_namespace(spark, "refresh")
     batch = build_artists_distinct(load_catalog(spark, root))
     table = f"{namespace}.artists"
     rows = []
@@ -476,7 +477,7 @@ def dimension_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_rerun_append(spark: SparkSession, root: str) -> DataFrame:
     """The hashed fact appended twice from fully restaged logs; copies of each distinct row."""
-    namespace, _ = _namespace(spark, "rerun")
+    namespace, _ = new_namespace(spark, "rerun")
     table = f"{namespace}.songplays"
     create_table(spark, table, SONGPLAYS_HASHED.ddl)
     fact = build_songplays_hashed(load_log(spark, root), load_catalog(spark, root))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tunestar.functions import path_date
+from tunestar.functions import path_date, plain_text
 from tunestar.operators.filters import filter_plays
 from tunestar.operators.matching import (
     find_song,
@@ -19,6 +19,7 @@ from tunestar.operators.matching import (
     match_left,
     match_title_artist,
 )
+from tunestar.operators.similarity import similar_texts
 from tunestar.plans.inputs import load_catalog, load_log
 from tunestar.plans.star import first_match_dimensions
 
@@ -100,6 +101,38 @@ def unmatched_plays(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def suggest_catalog_rows(plays: DataFrame, catalog: DataFrame, edits: int = 2) -> DataFrame:
+    """For each (song, artist, length) of ``plays`` the catalog record that it most likely means.
+
+    The artist must agree and the title differ by at most ``edits`` edits, both in plain form.  Fewest edits
+    win, then the nearest length, then the smallest ids; a missing length or artist id comes last.  Rows
+    without any candidate are left out.
+    """
+    asked = plays.withColumns({"plain_artist": plain_text("artist"), "plain_title": plain_text("song")})
+    known = catalog.where(F.col("song_id").isNotNull()).select(
+        plain_text("artist_name").alias("plain_artist"), plain_text("title").alias("other_text"),
+        "duration", "song_id", "artist_id",
+    ).distinct()
+    pairs = similar_texts(
+        asked, known.withColumnRenamed("other_text", "plain_title"), "plain_title", ["plain_artist"], edits
+    )
+    length_diff = F.abs(F.col("duration") - F.col("length"))
+    candidate = F.struct(
+        F.col("edits").alias("title_edits"), length_diff.isNull().alias("no_length"), length_diff.alias("length_diff"),
+        "song_id", F.col("artist_id").isNull().alias("no_artist"), "artist_id",
+    )
+    found = asked.join(pairs, ["plain_artist", "plain_title"]).join(known, ["plain_artist", "other_text"])
+    best = found.groupBy("song", "artist", "length", "plays").agg(F.min(candidate).alias("best"))
+    return best.select(
+        "song", "artist", "length", "plays", "best.song_id", "best.artist_id", "best.title_edits", "best.length_diff"
+    )
+
+
+def catalog_match_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """The likeliest catalog record for every play identity that matches none exactly."""
+    return suggest_catalog_rows(unmatched_plays(spark, root), load_catalog(spark, root))
+
+
 def match_rate_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Per log file day: plays, plays matching at least one catalog row, and their share."""
     plays = filter_plays(load_log(spark, root)).withColumn("file_day", path_date("source_file"))
