@@ -3,6 +3,8 @@
 import json
 import os
 
+import pytest
+
 from tunestar.streaming import log_stream
 
 
@@ -71,3 +73,33 @@ def test_streaming_command_line(spark, scratch):
     main(["daily", "--logs", incoming, "--target", target, "--checkpoint", ckpt])
     rows = log_stream.read_versioned(spark, target, log_stream.DAILY_PLAYS_SCHEMA).collect()
     assert [(r["day"].isoformat(), r["plays"]) for r in rows] == [("2018-11-01", 2)]
+
+
+def test_a_new_checkpoint_neither_loses_nor_repeats_plays(spark, scratch):
+    incoming, target = os.path.join(scratch, "in"), os.path.join(scratch, "fact")
+    catalog = spark.createDataFrame(
+        [("SO1", "AR1", "S", "A", 100.0)], "song_id string, artist_id string, title string, artist_name string, duration double"
+    )
+    _log_file(incoming, "2018-11-01", [_play(1, 1541030400000)] * 2)
+    log_stream.incremental_fact_load(spark, incoming, catalog, target, os.path.join(scratch, "one"))
+    _log_file(incoming, "2018-11-02", [_play(2, 1541130400000)])
+    _log_file(incoming, "2018-11-03", [{"page": "Home", "ts": 1}])
+    for name in ("two", "three"):
+        log_stream.incremental_fact_load(spark, incoming, catalog, target, os.path.join(scratch, name))
+        found = log_stream.read_fact_table(spark, target).groupBy("session_id").count().collect()
+        assert {r["session_id"]: r["count"] for r in found} == {1: 2, 2: 1}
+
+
+def test_streams_refuse_tables_that_they_cannot_continue(spark, scratch):
+    incoming, other = os.path.join(scratch, "in"), os.path.join(scratch, "other")
+    _log_file(incoming, "2018-11-01", [_play(1, 1541030400000)])
+    spark.range(3).write.parquet(other)
+    catalog = spark.createDataFrame([], "song_id string, artist_id string, title string, artist_name string, duration double")
+    with pytest.raises(ValueError, match="which log files"):
+        log_stream.incremental_fact_load(spark, incoming, catalog, other, os.path.join(scratch, "c0"))
+    for i, stream in enumerate((log_stream.users_stream_upsert, log_stream.daily_play_counts_stream)):
+        target = os.path.join(scratch, f"table{i}")
+        stream(spark, incoming, target, os.path.join(scratch, f"first{i}"))
+        stream(spark, incoming, target, os.path.join(scratch, f"first{i}"))
+        with pytest.raises(ValueError, match="another checkpoint"):
+            stream(spark, incoming, target, os.path.join(scratch, f"second{i}"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -462,6 +463,39 @@ def hourly_backfill(spark: SparkSession, root: str) -> DataFrame:
     })
 
 
+BACKFILL_RUNS = TableSpec(
+    "backfill_runs", "run_day date, status string, empty_tables string, songplays_rows bigint"
+)
+
+
+def recorded_backfill(spark: SparkSession, namespace: str, folder: str, log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Run the scheduled load once per log day, in order, until one fails; a stored record of all days.
+
+    Each run's outcome is added to the table ``backfill_runs`` of ``namespace`` as soon as it is known:
+    ``passed`` or ``failed`` with the dimensions that ended empty, and the rows of the fact by then.  What a
+    failed run loaded stays.  Later days are recorded as ``not run``.
+    """
+    runs = f"{namespace}.{BACKFILL_RUNS.name}"
+    create_table(spark, runs, BACKFILL_RUNS.ddl)
+
+    def record(rows: list[tuple]) -> None:
+        append_rows(spark, runs, spark.createDataFrame(rows, BACKFILL_RUNS.ddl).coalesce(1))
+
+    days = log_days(log)
+    left = list(days)
+    for day, paths in days.items():
+        tables = staged_run(spark, namespace, folder, log, catalog, day, strict=False, paths=paths).collect()
+        empty = sorted(r["table_name"] for r in tables if r["table_name"] in PIPELINE_DIMENSIONS and not r["passed"])
+        fact_rows = next(r["row_count"] for r in tables if r["table_name"] == "songplays")
+        record([(date.fromisoformat(day), "failed" if empty else "passed", ",".join(empty) or None, fact_rows)])
+        left.remove(day)
+        if empty:
+            break
+    if left:
+        record([(date.fromisoformat(day), "not run", None, None) for day in left])
+    return spark.table(runs)
+
+
 def dimension_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The artists dimension refreshed three times from the catalog: append, merge, replace."""
     namespace, folder = new_namespace(spark, "refresh")

@@ -4,8 +4,9 @@ Each job reads new JSON files with the declared log schema, remembers processed
 checkpoint, and can be stopped and restarted (or rerun with no new file) without losing or
 repeating input: the file source and the checkpoint give exactly-once processing.
 
-* :func:`incremental_fact_load` appends hashed fact rows (stream-static join with the catalog)
-  to a Parquet folder whose commit log makes every micro-batch visible once.
+* :func:`incremental_fact_load` adds hashed fact rows (static join with the catalog) to a Parquet table
+  with one folder per log file.  The table itself thus says which files it holds, so batch loads and
+  streams can share it, and a stream with a new checkpoint adds just what is missing.
 * :func:`users_stream_upsert` and :func:`daily_play_counts_stream` keep per-key aggregates in the
   state store and merge each micro-batch's changed keys into a versioned table.
 """
@@ -23,6 +24,11 @@ from tunestar.schemas import LOG_SCHEMA
 from tunestar.sources.csv import relative_path
 
 VERSION = "version"
+SOURCE, LOADED_BY = "source_file", "loaded_by"
+SONGPLAYS_STREAM_DDL = (
+    "songplay_id string, start_time timestamp_ntz, user_id string, level string, song_id string, "
+    "artist_id string, session_id bigint, location string, user_agent string"
+)
 
 
 def read_log_stream(spark: SparkSession, log_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -39,7 +45,7 @@ def read_log_stream(spark: SparkSession, log_dir: str, files_per_batch: int | No
     return events.withColumn("source_file", relative_path(F.input_file_name(), log_dir))
 
 
-def hashed_fact_rows(events: DataFrame, catalog: DataFrame) -> DataFrame:
+def hashed_fact_rows(events: DataFrame, catalog: DataFrame, *kept: str) -> DataFrame:
     """Plays left-matched to the catalog, whole-second start and MD5 key of session and second."""
     matched = match_left(filter_plays(events), catalog)
     start = epoch_ms_to_second("ts")
@@ -51,6 +57,7 @@ def hashed_fact_rows(events: DataFrame, catalog: DataFrame) -> DataFrame:
         F.col("sessionId").alias("session_id"),
         "location",
         F.col("userAgent").alias("user_agent"),
+        *kept,
     )
 
 
@@ -64,19 +71,71 @@ def _run(query_builder, available_now: bool):
     return query_builder.start()
 
 
+def _missing(err: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
+
+
+def _exists(read) -> bool:
+    """Whether the path that ``read`` opens exists."""
+    try:
+        read()
+    except Exception as err:
+        if _missing(err):
+            return False
+        raise
+    return True
+
+
+def read_fact_table(spark: SparkSession, target: str) -> DataFrame:
+    """The fact rows stored in ``target``, each with its log file and what loaded it (empty before the first)."""
+    try:
+        return spark.read.schema(f"{SONGPLAYS_STREAM_DDL}, {LOADED_BY} string, {SOURCE} string").parquet(target)
+    except Exception as err:
+        if _missing(err):
+            return spark.createDataFrame([], f"{SONGPLAYS_STREAM_DDL}, {LOADED_BY} string, {SOURCE} string")
+        raise
+
+
+def require_known_files(spark: SparkSession, target: str) -> None:
+    """Refuse a table that doesn't say which log files its rows came from."""
+    if _exists(lambda: spark.read.parquet(target)) and SOURCE not in spark.read.parquet(target).columns:
+        raise ValueError(f"{target} does not record which log files it holds; load it anew with load_fact_files")
+
+
+def load_fact_files(events: DataFrame, catalog: DataFrame, target: str, loaded_by: str = "batch") -> None:
+    """Add the plays of those log files that the fact table doesn't hold yet.
+
+    ``events`` carries whole files, named by ``source_file``.  Every file gets a folder of its own, which
+    appears complete or not at all, so a load that failed half way can simply run again.
+    """
+    spark = events.sparkSession
+    plays = filter_plays(events)
+    stored = read_fact_table(spark, target)
+    # A few names per batch; they let Spark look at these files' folders only.
+    files = [row[0] for row in plays.select(SOURCE).distinct().collect()]
+    held = {row[0] for row in stored.where(F.col(SOURCE).isin(files)).select(SOURCE).distinct().collect()}
+    new = [file for file in files if file not in held]
+    if new:
+        rows = hashed_fact_rows(plays.where(F.col(SOURCE).isin(new)), catalog, SOURCE)
+        rows.withColumn(LOADED_BY, F.lit(loaded_by)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy(SOURCE).parquet(target)
+
+
 def incremental_fact_load(
     spark: SparkSession, log_dir: str, catalog: DataFrame, target: str, checkpoint: str,
     files_per_batch: int | None = None, available_now: bool = True,
 ):
-    """Append the fact rows of newly arrived log files to the Parquet folder ``target``.
+    """Add the fact rows of newly arrived log files to the Parquet table ``target``.
 
     With ``available_now`` the call processes every file present and returns; otherwise the
-    query keeps running and is returned.
+    query keeps running and is returned.  The table may hold rows of :func:`load_fact_files` or of a stream
+    whose checkpoint was lost: files that it holds are not added again.
     """
-    rows = hashed_fact_rows(read_log_stream(spark, log_dir, files_per_batch), catalog)
-    writer = rows.writeStream.format("parquet").option("path", target).option(
+    require_known_files(spark, target)
+    writer = read_log_stream(spark, log_dir, files_per_batch).writeStream.option(
         "checkpointLocation", checkpoint
-    ).outputMode("append")
+    ).foreachBatch(lambda events, _: load_fact_files(events, catalog, target, "stream"))
     return _run(writer, available_now)
 
 
@@ -87,7 +146,7 @@ def read_versioned(spark: SparkSession, target: str, schema: T.StructType) -> Da
     try:
         stored = spark.read.schema(T.StructType(schema.fields + [T.StructField(VERSION, T.LongType())])).parquet(target)
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+        if _missing(err):
             return spark.createDataFrame([], schema)
         raise
     latest = stored.agg(F.max(VERSION).alias("_latest"))
@@ -100,7 +159,7 @@ def _latest_before(spark: SparkSession, target: str, schema: T.StructType, batch
     try:
         stored = spark.read.schema(with_version).parquet(target)
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+        if _missing(err):
             return spark.createDataFrame([], schema)
         raise
     earlier = stored.where(F.col(VERSION) < F.lit(batch_id))
@@ -108,6 +167,16 @@ def _latest_before(spark: SparkSession, target: str, schema: T.StructType, batch
     return earlier.join(F.broadcast(latest), earlier[VERSION] == latest["_latest"]).select(*schema.fieldNames())
 
 
+def require_own_table(spark: SparkSession, target: str, checkpoint: str) -> None:
+    """Refuse to start a new checkpoint on a table that another one filled.
+
+    The counts and winners behind the table live in the checkpoint; without it they can't be continued.
+    """
+    begun = _exists(lambda: spark.read.text(f"{checkpoint.rstrip('/')}/metadata"))
+    if not begun and _exists(lambda: spark.read.parquet(target)):
+        raise ValueError(f"{target} belongs to another checkpoint than {checkpoint}; start with a new table")
+
+
 def _merge_into_versions(target: str, key: list[str], schema: T.StructType):
     """A foreachBatch function: replace changed keys and write the result as version ``batch_id``.
 
@@ -150,6 +219,7 @@ def users_stream_upsert(
     Arrival order is (source_file, ts) and then the whole event, so the result does not depend
     on how files are grouped into micro-batches.  Per-user state holds the current winners.
     """
+    require_own_table(spark, target, checkpoint)
     plays = filter_user_plays(read_log_stream(spark, log_dir, files_per_batch))
     order = F.struct("source_file", "ts", *[F.col(c) for c in LOG_SCHEMA.fieldNames()])
     users = plays.groupBy(F.col("userId").try_cast("bigint").alias("user_id")).agg(
@@ -174,6 +244,7 @@ def daily_play_counts_stream(
 
     No watermark is set: the state is one counter per day, so every late row still finds its day.
     """
+    require_own_table(spark, target, checkpoint)
     plays = filter_plays(read_log_stream(spark, log_dir, files_per_batch)).where(F.col("ts").isNotNull())
     counts = plays.groupBy(epoch_ms_to_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("plays"))
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
