@@ -29,6 +29,7 @@ from tunestar.llm.counting_filter import (
     permute,
     restore,
 )
+from tunestar.llm.steps import stored
 from tunestar.operators.numbering import dense_row_numbers
 from tunestar.session import read_table, work_dir
 
@@ -219,21 +220,15 @@ def mine_phrases(
     Null texts are empty, a null language is ``und``, repeated rows count each time, and other columns
     are ignored.  No words give no rows.
     """
-    spark = docs.sparkSession
-    folder = work_dir(spark, "phrases")
-
-    def stored(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.option("compression", "zstd").parquet(f"{folder}/{name}")
-        return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
-
-    chunks = stored(encode_words(docs, chunk_bytes), "chunks")
+    folder = work_dir(docs.sparkSession, "phrases")
+    chunks = stored(encode_words(docs, chunk_bytes), f"{folder}/chunks")
     listed = chunks.select("chunk", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "own")).select(
         "chunk", "lang", "at", "own.words", "own.counts"
     ).withColumnRenamed("words", "word")
     frequent = listed.groupBy("lang", "word").agg(F.sum("counts").alias("f")).where(F.col("f") >= least)
-    words = stored(dense_row_numbers(frequent, [-F.col("f")], "number"), "words")
+    words = stored(dense_row_numbers(frequent, [-F.col("f")], "number"), f"{folder}/words")
     numbers = listed.join(words, ["lang", "word"]).select("chunk", "at", "number")
-    found = stored(count_phrases(chunks, numbers, least), "counts")
+    found = stored(count_phrases(chunks, numbers, least), f"{folder}/counts")
 
     pairs = found.where("word3 = 0").select("word1", "word2", "a")
     triples = found.where("word3 > 0")

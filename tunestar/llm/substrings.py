@@ -12,6 +12,7 @@ are grouped by their bytes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from tunestar.llm import arrow
 from tunestar.llm.counting_filter import FILTER_SCHEMA, KEY_BITS, add_up, filter_rows, merge_rows, permute
 from tunestar.llm.cuts import cut_documents, keyed_documents
 from tunestar.llm.rolling import StretchHashes
+from tunestar.llm.steps import freed_shuffles, stored
 from tunestar.session import read_table, work_dir
 
 WINDOW_BYTES = 50
@@ -33,6 +35,8 @@ STRETCHES_PER_TASK = 20_000
 #: Text whose anchors are counted by one task, and anchors that a task counts before it hands them on.
 TEXT_BYTES_PER_RANGE = 64 << 20
 HELD_ANCHORS = 2 << 20
+#: Anchors are worked through in so many parts, so that the shuffle files of one go before the next.
+SLICES = 4
 #: Repeated anchors are marked in at most so many bits (128 MB); with too many for that, more stretches
 #: than needed go on.
 MOST_BITS = 1 << 30
@@ -199,8 +203,9 @@ def repeated_anchors(keyed: DataFrame, window: int) -> np.ndarray:
 
     marked = np.zeros((1 << range_bits, (1 << index_bits - range_bits) // 8), np.uint8)
     counted = keyed.mapInArrow(count, FILTER_SCHEMA).groupBy("part").applyInArrow(mark, "part long, bits binary")
-    for part, bits in counted.collect():
-        marked[part] = np.frombuffer(bits, np.uint8)
+    with freed_shuffles(keyed.sparkSession):
+        for part, bits in counted.collect():
+            marked[part] = np.frombuffer(bits, np.uint8)
     return marked.ravel()
 
 
@@ -228,9 +233,22 @@ def crowded_windows(keyed: DataFrame, anchors: list[int], window: int) -> DataFr
                     names=["id", "version", "start", "held"],
                 )
 
-    path = work_dir(keyed.sparkSession, "crowded-windows")
-    keyed.mapInArrow(windows, WINDOW_SCHEMA).write.option("compression", "zstd").parquet(path)
-    return keyed.sparkSession.read.schema(WINDOW_SCHEMA).parquet(path)
+    return stored(keyed.mapInArrow(windows, WINDOW_SCHEMA), work_dir(keyed.sparkSession, "crowded-windows"))
+
+
+def mark_copies(stretches: DataFrame) -> DataFrame:
+    """Stretches that need a decision, with the least id that holds the same one.
+
+    ``rivals`` is the number of different stretches with their anchor, or 1.  A first stretch without rivals
+    is left out, since nothing else can hold its windows.
+    """
+    same = ["anchor", "count", "content"]
+    firsts = stretches.groupBy(*same).agg(F.min("id").alias("first_id"))
+    rivals = firsts.groupBy("anchor").agg(F.count("*").alias("rivals")).where("rivals > 1")
+    marked = stretches.join(firsts, same).join(rivals, "anchor", "left")
+    return marked.where("id > first_id or rivals > 1").select(
+        "anchor", "id", "version", "start", "count", "first_id", F.coalesce("rivals", F.lit(1)).alias("rivals")
+    )
 
 
 def repeated_stretches(keyed: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
@@ -258,27 +276,25 @@ def repeated_stretches(keyed: DataFrame, window: int = WINDOW_BYTES) -> DataFram
                 names=["anchor", "id", "version", "start", "count", "content"],
             )
 
-    path = work_dir(spark, "shared-stretches")
-    keyed.mapInArrow(stretches, STRETCH_SCHEMA).write.option("compression", "zstd").parquet(path)
-    shared = spark.read.schema(STRETCH_SCHEMA).parquet(path)
-
-    firsts = shared.groupBy("anchor", "count", "content").agg(F.min("id").alias("first_id"))
-    rivals = firsts.groupBy("anchor").agg(F.count("*").alias("rivals")).where("rivals > 1")
-    marked = shared.join(firsts, ["anchor", "count", "content"])
+    folder = work_dir(spark, "substrings")
+    shared = stored(keyed.mapInArrow(stretches, STRETCH_SCHEMA), f"{folder}/shared")
+    marked = reduce(DataFrame.union, [
+        stored(mark_copies(shared.where(F.pmod("anchor", F.lit(SLICES)) == i)), f"{folder}/marked-{i}")
+        for i in range(SLICES)
+    ])
     copies = marked.where("id > first_id").select(
         "id", "version", "start", (F.col("start") + F.col("count") + window - 1).alias("end")
     )
 
-    size, most = shared.groupBy("anchor").count().agg(F.sum("count"), F.max("count")).first()
-    tasks = (size or 0) // STRETCHES_PER_TASK + 1
+    tasks = shared.count() // STRETCHES_PER_TASK + 1
     # Fewer anchors than tasks are so crowded.
     crowded = F.col("rivals") > STRETCHES_PER_TASK
-    hot = [row.anchor for row in rivals.where(crowded).collect()] if (most or 0) > STRETCHES_PER_TASK else []
+    hot = [row.anchor for row in marked.where(crowded).select("anchor").distinct().collect()]
     if hot:
         windows = held_by_smaller_ids(crowded_windows(keyed, hot, window), "held", STRETCHES_PER_TASK)
         copies = copies.union(windows.select("id", "version", "start", (F.col("start") + window).alias("end")))
     open_cases = (
-        marked.where("id = first_id").join(rivals.where(~crowded), "anchor")
+        marked.where((F.col("id") == F.col("first_id")) & ~crowded)
         .groupBy("id", "version")
         .agg(F.collect_list(F.struct("anchor", "start", "count")).alias("cases"))
     )
@@ -310,7 +326,7 @@ def repeated_stretches(keyed: DataFrame, window: int = WINDOW_BYTES) -> DataFram
     cases = keyed.join(open_cases, ["id", "version"]).mapInArrow(
         fetch, "task long, id long, version long, start int, text binary"
     )
-    return copies.union(cases.groupBy("task").applyInArrow(compare, PLACE_SCHEMA))
+    return copies.union(stored(cases.groupBy("task").applyInArrow(compare, PLACE_SCHEMA), f"{folder}/compared"))
 
 
 _CASE = pa.schema([

@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 #: Memory for pieces and their ids that a worker keeps before it starts afresh, and what a piece takes
 #: besides its own text.
-PIECE_BYTES = 90 << 20
+PIECE_BYTES = 130 << 20
 BYTES_PER_PIECE = 100
 #: Text bytes encoded at once.
 ENCODED_BYTES = 1 << 20
