@@ -34,7 +34,9 @@ STRETCHES_PER_TASK = 20_000
 
 #: Text whose anchors are counted by one task, and anchors that a task counts before it hands them on.
 TEXT_BYTES_PER_RANGE = 64 << 20
-HELD_ANCHORS = 2 << 20
+HELD_ANCHORS = 1 << 20
+#: Text bytes hashed at once; that takes some 65 times the memory.
+PART_BYTES = 1 << 20
 #: Anchors are worked through in so many parts, so that the shuffle files of one go before the next.
 SLICES = 4
 #: Repeated anchors are marked in at most so many bits (128 MB); with too many for that, more stretches
@@ -152,7 +154,7 @@ def held_by_smaller_ids(rows: DataFrame, key: str, frequent: int) -> DataFrame:
 
 
 def text_parts(
-    batches: Iterator[pa.RecordBatch], window: int, most: int = arrow.BATCH_BYTES
+    batches: Iterator[pa.RecordBatch], window: int, most: int = PART_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, int]]:
     """Rows with their texts' bytes and offsets; a very long text comes in parts, each window in one.
 
