@@ -78,3 +78,29 @@ def test_source_row_ordinal_follows_stored_order(spark, data_dir):
         f"sessionId, itemInSession, ts FROM read_parquet('{path}', file_row_number = true)"
     ).fetchall())
     assert got == want
+
+
+def test_a_recorded_backfill_names_the_run_that_failed(spark, scratch):
+    from tunestar.plans.inputs import load_catalog, load_log
+
+    root = _tables(spark, scratch, [
+        _log_row("2019-01-01", 1546300800000), _log_row("2019-01-02", 1546387200000, page="Home"),
+        _log_row("2019-01-03", 1546473600000),
+    ])
+    namespace, folder = jobs.new_namespace(spark, "recorded")
+    runs = jobs.recorded_backfill(spark, namespace, folder, load_log(spark, root), load_catalog(spark, root))
+    assert sorted((r.run_day.day, r.status, r.empty_tables, r.songplays_rows) for r in runs.collect()) == [
+        (1, "passed", None, 1), (2, "failed", "users", 1), (3, "not run", None, None)]
+
+
+def test_own_checks_gate_a_refreshed_dimension(spark, scratch):
+    from tunestar.plans.checked_refresh import checked_dimension_refresh
+
+    root = _tables(spark, scratch, [_log_row("2019-01-01", 1546300800000)])
+    checks = {"songs": [("SELECT max(duration) FROM {}", 100.0), ("SELECT 1 FROM {} WHERE year > 0", 0),
+                        ("SELECT CAST(NULL AS INT)", 0), ("SELECT 0.4", 0)]}
+    found = checked_dimension_refresh(spark, root, checks).where("table_name = 'songs'").collect()
+    assert sorted((r.check_no, r.observed, r.passed) for r in found) == [
+        (1, 100.0, False), (2, None, False), (3, None, True), (4, 0.4, True)]
+    with pytest.raises(DataQualityError):
+        checked_dimension_refresh(spark, root, checks, strict=True)
