@@ -60,3 +60,10 @@ def test_command_line_runs_a_query(spark, data_dir, scratch):
     out = os.path.join(scratch, "by_hour")
     main(["plans.reports.plays_by_hour", "--tables", os.path.join(data_dir, "sf0.001"), "--output", out])
     assert spark.read.parquet(out).count() == reports.plays_by_hour(spark, os.path.join(data_dir, "sf0.001")).count()
+
+
+def test_warehouse_times_are_numbered_from_one(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    tables = build_star(load_catalog(spark, root), load_log(spark, root), "warehouse")
+    ids = sorted(row.time_id for row in tables["time"].select("time_id").collect())
+    assert ids == list(range(1, tables["songplays"].count() + 1))

@@ -79,16 +79,19 @@ def plays_cube(spark: SparkSession, root: str) -> DataFrame:
     """Plays and listened seconds by UTC month, level and gender with every subtotal (a cube).
 
     ``grouping_id`` tells subtotal rows from groups whose own value is NULL: bit 2 is set when
-    the month is rolled up, bit 1 for the level, bit 0 for the gender.  The cube expands each
-    partial aggregate, not each play, because Spark aggregates map-side first.
+    the month is rolled up, bit 1 for the level, bit 0 for the gender.  Plays are grouped first, so
+    the cube copies one row per group and not each play.
     """
     plays = filter_timed_plays(load_log(spark, root))
     month = F.date_trunc("month", epoch_ms_to_timestamp("ts")).cast("date").alias("month")
-    return plays.cube(month, "level", "gender").agg(
+    # Decimals, so that subtotals add up exactly whatever the order.
+    groups = plays.groupBy(month, "level", "gender").agg(
+        F.count(F.lit(1)).alias("plays"), F.sum(F.col("length").cast("decimal(26,10)")).alias("seconds")
+    )
+    return groups.cube("month", "level", "gender").agg(
         F.grouping_id().cast("int").alias("grouping_id"),
-        F.count(F.lit(1)).alias("plays"),
-        # Summed as exact decimals (lengths carry five decimals), so subtotals add up exactly.
-        F.sum(F.col("length").cast("decimal(20,5)")).alias("listened_seconds"),
+        F.sum("plays").alias("plays"),
+        F.sum("seconds").cast("decimal(38,10)").alias("listened_seconds"),
     )
 
 
@@ -459,7 +462,7 @@ PLAYS_CUBE_SQL = """
 SELECT CAST(date_trunc('month', make_timestamp(ts * 1000)) AS DATE) AS month, level, gender,
   CAST(grouping_id(CAST(date_trunc('month', make_timestamp(ts * 1000)) AS DATE), level, gender) AS INT)
     AS grouping_id,
-  count(*) AS plays, sum(CAST(length AS DECIMAL(20,5))) AS listened_seconds
+  count(*) AS plays, sum(CAST(length AS DECIMAL(26,10))) AS listened_seconds
 FROM listen_events WHERE page = 'NextSong' AND ts IS NOT NULL
 GROUP BY CUBE (CAST(date_trunc('month', make_timestamp(ts * 1000)) AS DATE), level, gender)
 """

@@ -214,6 +214,10 @@ def build_star(catalog: DataFrame, log: DataFrame, profile: Profile | str = "lak
         time = build_time_distinct(log)
     elif p.time == "per_play":
         time = build_time_per_play(log)
+    elif p.fact == "inner":
+        # The fact is numbered from 0 without gaps, so its numbers serve here too.
+        number = (F.col("songplay_id") + 1).alias("time_id")
+        time = fact.select(number, "start_time", *calendar_parts("start_time", p.weekday))
     else:
         time = build_time_from_fact(fact, weekday=p.weekday)
     return {"songs": songs, "artists": artists, "users": users, "time": time, "songplays": fact}
