@@ -183,16 +183,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     model = ToxicityModel(_Scores({}, {}, -DRIFT), examples=totals.get(1, 0))
     if not all_clean or not all_toxic:
         return model
-    base = all_toxic / (all_clean + all_toxic)
+    base = all_toxic / (all_clean + all_toxic), all_clean / (all_clean + all_toxic)
 
-    def log_odds(share: float) -> float:
-        return min(math.log(share / (1 - share)) - math.log(base / (1 - base)) - DRIFT, MOST_SCORE)
+    def log_odds(share: tuple[float, float]) -> float:
+        return min(math.log(share[0] / share[1]) - math.log(base[0] / base[1]) - DRIFT, MOST_SCORE)
 
     shares, scores, weights = {}, [], []
 
-    def share(word: str, clean: int, toxic: int) -> float:
+    def share(word: str, clean: int, toxic: int) -> tuple[float, float]:
+        """Toxic and clean share of a word's uses; one minus the first would round to zero for a telling word."""
         known = (shares[word[:n]] for n in reversed(STEM_LETTERS) if n < len(word) and word[:n] in shares)
-        return (toxic + PRIOR * next(known, base)) / (toxic + clean + PRIOR)
+        prior, uses = next(known, base), toxic + clean + PRIOR
+        return (toxic + PRIOR * prior[0]) / uses, (clean + PRIOR * prior[1]) / uses
 
     for stem, clean, toxic in stems.where("clean + toxic > 1").orderBy(F.length("stem")).toLocalIterator():
         shares[stem] = share(stem, clean, toxic)
