@@ -67,6 +67,14 @@ def test_toxic_documents_score_higher_also_unseen_ones(spark):
     assert toxicity.drop_toxic(docs, blank).count() == len(rows)
 
 
+def test_a_word_that_only_toxic_documents_use_can_be_very_common(spark):
+    # Made-up texts; every fifth one is clean.
+    docs = spark.range(10_000).selectExpr("id as doc_id", "if(id % 5 = 0, 'good morning', 'horrible') as text")
+    model = toxicity.fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 5 > 0) as toxic"))
+    assert model.scores["horrible"] == toxicity.MOST_SCORE > 0 > model.scores["morning"]
+    assert model.probability(model.evidence("horrible " * 3)) > model.probability(model.evidence("good morning"))
+
+
 def test_urls_follow_the_longest_rule_then_the_list(spark):
     urls = [
         "http://A.com/x", "https://example.com/en/1", "https://www.Example.com/en/1#a", "http://b.net/es/2",
