@@ -5,12 +5,13 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tunestar.schemas import CATALOG_SCHEMA, LOG_SCHEMA, STAGING_SONGS
 from tunestar.sinks.csv import read_csv, sink_csv, sink_csv_quoted
 from tunestar.sinks.tables import ensure_namespace, read_clustered, sink_clustered, sink_partitioned
 from tunestar.sources.csv import scan_csv_files
-from tunestar.sources.json import scan_json_inferred, scan_json_typed
+from tunestar.sources.json import scan_json_inferred, scan_json_typed, scan_small_json
 from tunestar.sources.staging import stage_json_by_name
 
 TRICKY = [
@@ -133,3 +134,17 @@ def test_partitioned_overwrite_replaces_every_folder(spark, scratch):
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
     assert [tuple(r) for r in spark.read.parquet(path).select("year", "v").collect()] == [(2019, 2)]
+
+
+def test_small_json_files_read_like_large_ones(spark, scratch):
+    schema = T.StructType([T.StructField("title", T.StringType()), T.StructField("year", T.IntegerType())])
+    for name, text in {"a/1 é.json": '{"title": " x "}\r\n\n{"year": 3, "Title": "no"}', "b.json": '{"year": 1}\n', "c.txt": "{"}.items():
+        os.makedirs(os.path.dirname(os.path.join(scratch, name)), exist_ok=True)
+        with open(os.path.join(scratch, name), "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+    small, large = (sorted(map(str, read(spark, scratch, schema).collect())) for read in (scan_small_json, scan_json_typed))
+    assert small == large and len(small) == 3
+    with open(os.path.join(scratch, "bad.json"), "w", encoding="utf-8") as file:
+        file.write('{"year": ')  # cut off on purpose
+    with pytest.raises(Exception, match="(?i)malformed"):
+        scan_small_json(spark, scratch, schema).collect()
