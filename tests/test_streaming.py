@@ -64,6 +64,21 @@ def test_users_and_daily_counts_streams(spark, scratch):
     assert days == [("2018-11-01", 2), ("2018-11-03", 1)]
 
 
+@pytest.mark.parametrize("run", [log_stream.users_stream_upsert, log_stream.daily_play_counts_stream])
+def test_keyed_streams_keep_few_state_partitions(spark, scratch, run):
+    incoming, target, ckpt = (os.path.join(scratch, d) for d in ("in", "table", "ckpt"))
+    _log_file(incoming, "2018-11-01", [_play(1, 1541030400000)])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "70")
+    try:
+        run(spark, incoming, target, ckpt)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "70"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [name for name in os.listdir(os.path.join(ckpt, "state", "0")) if name.isdigit()]
+    assert len(parts) == log_stream.STATE_PARTITIONS
+
+
 def test_streaming_command_line(spark, scratch):
     from tunestar.streaming.__main__ import main
 
