@@ -79,6 +79,17 @@ def test_kept_pieces_stay_within_their_memory_also_without_spaces(encode):
         assert sum(map(len, encoder.codes)) + encoder.ids.nbytes < 3 << 20
 
 
+def test_pieces_that_came_again_outlast_those_that_came_once(encode):
+    encoder = PieceEncoder(open(tokenizer_file(), encoding="utf-8").read(), most_bytes=1 << 20)
+    for i in range(12):
+        text = "the  common words\n of every text " + " ".join(f"once{i}x{k}" for k in range(1000))
+        assert encoder.encode(pa.array([text]))[0].tolist() == encode(text)
+        assert "common" in encoder.codes and len(encoder.codes) < 6000
+    encoder.codes.new.clear()
+    encoder._trim()
+    assert "common" in encoder.codes and "once11x1" not in encoder.codes
+
+
 def test_token_files_are_stored_for_selective_reading(spark, scratch):
     many = spark.createDataFrame([(i, prose(i % 50, 60)) for i in range(3000)], "doc_id long, text string")
     token_files.write_token_files(many, f"{scratch}/small", row_group_bytes=4096, page_bytes=1024)

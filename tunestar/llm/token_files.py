@@ -101,6 +101,7 @@ def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [batch["doc_id"], batch["start"], batch["n_tokens"].cast(pa.int64()), pa.array(sums, pa.int64())],
             names=["doc_id", "start", "n_tokens", "ids_crc32"],
         )
+        del batch, tokens, values  # before the next batch arrives
 
 
 def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,10 +19,10 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-#: Memory for pieces and their ids that a worker keeps before it starts afresh, and what a piece takes
-#: besides its own text.
-PIECE_BYTES = 130 << 20
-BYTES_PER_PIECE = 100
+#: Memory for pieces and their ids that a worker keeps before it drops those that came once, and what a piece
+#: takes besides its own text.
+PIECE_BYTES = 180 << 20
+BYTES_PER_PIECE = 200
 #: Text bytes encoded at once.
 ENCODED_BYTES = 1 << 20
 JOINED = 64
@@ -80,6 +80,33 @@ class PieceEncoder:
         #: Whether a run of white space may go on before or after the piece.
         self.open_start = np.zeros(1 << 14, bool)
         self.open_end = np.zeros(1 << 14, bool)
+        #: Whether a later call looked the piece up again.
+        self.again = np.zeros(1 << 14, bool)
+
+    def _trim(self) -> None:
+        """Keep the pieces that came again, which are few beside names, numbers and misspellings that don't."""
+        kept = np.flatnonzero(self.again[: len(self.codes)])
+        pieces = [piece for piece, again in zip(self.codes, self.again.tolist()) if again]
+        held = sum(map(len, pieces)) + BYTES_PER_PIECE * len(pieces)
+        counts = self.size[kept].astype(np.int64)
+        if held + 4 * counts.sum() > self.most_bytes // 2:
+            return self._clear()
+        starts = np.cumsum(counts) - counts
+        ids = self.ids[np.repeat(self.start[kept] - starts, counts) + np.arange(counts.sum())]
+        opens = self.open_start[kept], self.open_end[kept]
+        self._clear()
+        self.codes.update(zip(pieces, range(len(pieces))))
+        self.held_bytes = held
+        self._grow()
+        codes = np.arange(len(pieces))
+        self.open_start[codes], self.open_end[codes] = opens
+        self._store(codes, counts, ids)
+
+    def _grow(self) -> None:
+        while len(self.codes) > len(self.start):
+            for name in ("start", "size", "open_start", "open_end", "again"):
+                old = getattr(self, name)
+                setattr(self, name, np.concatenate([old, np.zeros_like(old)]))
 
     def _encode(self, strings: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
@@ -97,12 +124,10 @@ class PieceEncoder:
         new, self.codes.new = self.codes.new, []
         self.held_bytes += sum(map(len, new)) + BYTES_PER_PIECE * len(new)
         base = len(self.codes) - len(new)
-        while len(self.codes) > len(self.start):
-            for name in ("start", "size", "open_start", "open_end"):
-                old = getattr(self, name)
-                setattr(self, name, np.concatenate([old, np.zeros_like(old)]))
+        self._grow()
         # A piece with a space in front opens its text; no space stands before it.
-        odd = np.fromiter((not p or p[0].isspace() or p[-1].isspace() for p in new), bool, len(new))
+        sizes, inner = (np.fromiter(map(len, x), np.int64, len(new)) for x in (new, map(str.strip, new)))
+        odd = (sizes == 0) | (inner < sizes)
         alone, plain = np.flatnonzero(odd).tolist(), np.flatnonzero(~odd)
         for i in alone:
             self.open_start[base + i] = not new[i] or new[i][0] != " " and new[i][0].isspace()
@@ -132,7 +157,7 @@ class PieceEncoder:
         Kept pieces take about ``most_bytes``, whatever their length, and those of one call besides.
         """
         if self.held_bytes + self.ids.nbytes > self.most_bytes:
-            self._clear()
+            self._trim()
         if not len(texts):
             return np.zeros(0, np.uint32), np.zeros(0, np.int64)
         texts = texts.fill_null("")
@@ -146,7 +171,9 @@ class PieceEncoder:
         distinct = pieces.dictionary_encode()
         # Much faster than to_pylist().
         words = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
+        before = len(self.codes)
         known = np.fromiter(map(self.codes.__getitem__, words), np.int64, len(words))
+        self.again[known[known < before]] = True
         codes = known[distinct.indices.to_numpy()]
         codes[ends[:-1]] = [self.codes[" " + piece] for piece in pieces.take(pa.array(ends[:-1])).to_pylist()]
         self._learn()
@@ -181,6 +208,8 @@ def encoder(definition: str) -> PieceEncoder:
 def forget_pieces() -> None:
     """Free the memory of this worker's encoders, for a stage that encodes nothing."""
     _ENCODERS.clear()
+    # Arrow otherwise holds about a hundred megabytes of what encoding took.
+    pa.default_memory_pool().release_unused()
 
 
 def with_end(ids: np.ndarray, counts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
