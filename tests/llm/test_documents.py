@@ -2,6 +2,7 @@
 
 import glob
 import hashlib
+import os
 import re
 import zlib
 
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 
 from tunestar.llm import decontamination, packing, secrets, sentence_spans, simhash, substrings, token_files
 from tunestar.llm.cuts import keyed_documents
-from tunestar.llm.tokenizer import PieceEncoder, tokenizer_file
+from tunestar.llm.tokenizer import PieceEncoder, forget_pieces, tokenizer_file
 
 WORDS = "alpha bravo charlie delta echo foxtrot golf hotel india juliett kilo lima mike november".split()
 SCHEMA = "doc_id long, text string, id long, version string, score string, component_id int"
@@ -333,3 +334,16 @@ def test_every_long_string_is_held_against_every_known_secret():
         if not any(s < m.end() and m.start() < e for _, s, e in known) and secrets.looks_random(m[0], encoding)
     ]
     assert want and [x[1:] for x in found if x[0] == "random"] == want
+
+
+def test_forgetting_pieces_returns_freed_memory():
+    def resident():
+        with open("/proc/self/statm", encoding="ascii") as file:
+            return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    blocks = [bytes(1000) for _ in range(100_000)]
+    last = blocks[-1]  # lies behind the others and keeps the heap from shrinking
+    del blocks
+    before = resident()
+    forget_pieces()
+    assert last and before - resident() > 50_000_000

@@ -7,6 +7,7 @@ again and again; a worker keeps their ids.
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
 import os
 import re
@@ -39,6 +40,14 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
+def release_memory() -> None:
+    """Give memory that was freed back to the system; Arrow and the C library else hold a hundred megabytes."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
+    if trim:
+        trim(0)
+
+
 class _Codes(dict):
     """Numbers pieces as they are first looked up and remembers which are new."""
 
@@ -94,7 +103,12 @@ class PieceEncoder:
         starts = np.cumsum(counts) - counts
         ids = self.ids[np.repeat(self.start[kept] - starts, counts) + np.arange(counts.sum())]
         opens = self.open_start[kept], self.open_end[kept]
+        # Texts kept in place would hold on to the memory around them, so all go and the kept ones are made anew.
+        packed = pa.array(pieces, pa.large_string())
+        del pieces
         self._clear()
+        release_memory()
+        pieces = packed.to_numpy(zero_copy_only=False).tolist()
         self.codes.update(zip(pieces, range(len(pieces))))
         self.held_bytes = held
         self._grow()
@@ -208,8 +222,7 @@ def encoder(definition: str) -> PieceEncoder:
 def forget_pieces() -> None:
     """Free the memory of this worker's encoders, for a stage that encodes nothing."""
     _ENCODERS.clear()
-    # Arrow otherwise holds about a hundred megabytes of what encoding took.
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def with_end(ids: np.ndarray, counts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
