@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tunestar.operators import loads
 from tunestar.operators.filters import filter_user_plays
+from tunestar.operators.winners import first_and_last
 from tunestar.plans.inputs import load_catalog, load_log
 from tunestar.plans.star import ARTIST_RENAMES, SONG_COLS, catalog_order, log_order
 from tunestar.schemas import SONGS
@@ -91,7 +92,7 @@ def artist_upsert_last(spark: SparkSession, root: str) -> DataFrame:
 
 def user_upsert_columns(spark: SparkSession, root: str) -> DataFrame:
     """Daily user batches: first name kept from the first row, other columns from the latest."""
-    plays = filter_user_plays(load_log(spark, root))
+    plays = first_and_last(filter_user_plays(load_log(spark, root)), "userId", "source_file", "ts")
     batch = plays.select(
         F.col("userId").try_cast("bigint").alias("user_id"), F.col("firstName").alias("first_name"),
         F.col("lastName").alias("last_name"), "gender", "level", log_order(plays).alias("_order"),
