@@ -3,6 +3,8 @@
 from pyspark.sql import functions as F
 
 from tunestar.operators.winners import first_and_last
+from tunestar.plans.inputs import CATALOG_TABLE, LOG_TABLE
+from tunestar.plans.jobs import relational_tables
 
 
 def test_first_and_last_leaves_few_rows(spark):
@@ -18,3 +20,9 @@ def test_first_and_last_leaves_few_rows(spark):
 def test_first_and_last_without_file(spark):
     rows = spark.createDataFrame([("1", "a", 5), ("1", None, 9), ("1", None, 7), ("1", "b", 3), ("1", "b", 1)], "user string, file string, ts long")
     assert {(None, 7), ("b", 3)} <= {(r.file, r.ts) for r in first_and_last(rows, "user", "file", "ts").collect()}
+
+
+def test_relational_users_come_from_few_candidates(spark):
+    catalog, log = spark.createDataFrame([], CATALOG_TABLE), spark.createDataFrame([], LOG_TABLE)
+    users = relational_tables(catalog, log)["users"]
+    assert "_is_end" in users._jdf.queryExecution().analyzed().toString()
